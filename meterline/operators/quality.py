@@ -101,35 +101,37 @@ def trip_rules(as_of: dt.date | None = None, year: str = "year", month: str = "m
     ]
 
 
-def evaluate_rules(
+def count_violations(
     df: DataFrame, rules: Sequence[Rule], periods: DataFrame, year: str = "year", month: str = "month"
 ) -> DataFrame:
-    """One row per period of ``periods`` (columns year, month) and rule:
-    ``(year, month, rule_name, status, failed_count, description)``.
-
-    ``df`` carries its period in columns ``year`` and ``month``; an expected
-    period without rows counts 0 violations (and fails row_count_positive)."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    """The wide, one-row-per-period aggregate behind ``evaluate_rules``:
+    ``year``, ``month``, ``row_count`` and one violation count per rule
+    (column ``r<i>``). Small enough to materialize and reuse."""
+    aggs = [F.count(F.lit(1)).alias("row_count")]
     for i, rule in enumerate(rules):
         if rule.violation is not None:
             aggs.append(F.count_if(rule.violation).alias(f"r{i}"))
     wide = df.groupBy(F.col(year).alias("year"), F.col(month).alias("month")).agg(*aggs)
-    full = periods.select("year", "month").join(wide, ["year", "month"], "left")
+    joined = periods.select("year", "month").join(wide, ["year", "month"], "left")
+    return joined.withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("bigint"))
+
+
+def rule_results(wide: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Unpivot ``count_violations`` output to one row per period and rule."""
     entries = []
     for i, rule in enumerate(rules):
         if rule.violation is None:
-            failed = F.when(F.coalesce(F.col("__rows"), F.lit(0)) > 0, 0).otherwise(1)
+            failed = F.when(F.col("row_count") > 0, 0).otherwise(1)
         else:
             failed = F.coalesce(F.col(f"r{i}"), F.lit(0))
         entries.append(
             F.struct(
-                F.lit(i).alias("rule_order"),
                 F.lit(rule.name).alias("rule_name"),
                 failed.cast("bigint").alias("failed_count"),
                 F.lit(rule.description).alias("description"),
             )
         )
-    long = full.select("year", "month", F.explode(F.array(*entries)).alias("e"))
+    long = wide.select("year", "month", F.explode(F.array(*entries)).alias("e"))
     return long.select(
         "year",
         "month",
@@ -140,6 +142,17 @@ def evaluate_rules(
     )
 
 
+def evaluate_rules(
+    df: DataFrame, rules: Sequence[Rule], periods: DataFrame, year: str = "year", month: str = "month"
+) -> DataFrame:
+    """One row per period of ``periods`` (columns year, month) and rule:
+    ``(year, month, rule_name, status, failed_count, description)``.
+
+    ``df`` carries its period in columns ``year`` and ``month``; an expected
+    period without rows counts 0 violations (and fails row_count_positive)."""
+    return rule_results(count_violations(df, rules, periods, year, month), rules)
+
+
 def quality_summary(results: DataFrame, row_counts: DataFrame) -> DataFrame:
     """Per period: row count, checks run, passed and failed, and PASS only
     when no check failed. ``row_counts`` has columns year, month, row_count."""
