@@ -280,7 +280,7 @@ def data_quality_checks(
     failed: a period failed a check or could not be read."""
     stamp = stamp or RunStamp()
     periods = [(int(y), int(m)) for y, m in periods]
-    read = read_partitions(spark, silver_root, periods)
+    read = read_partitions(spark, silver_root, periods, uniform=True)
     rules = quality.trip_rules(as_of)
     readable = spark.createDataFrame(read.periods, "year int, month int")
     silver = union_groups(read)
@@ -356,7 +356,7 @@ def gold_analytics(
     at the end if any period of any table failed."""
     stamp = stamp or RunStamp()
     periods = [(int(y), int(m)) for y, m in periods]
-    read = read_partitions(spark, silver_root, periods)
+    read = read_partitions(spark, silver_root, periods, uniform=True)
     silver = union_groups(read)
     readable = spark.createDataFrame(read.periods, "year int, month int")
     result = StageResult("gold", GOLD_MANIFEST)

@@ -10,10 +10,12 @@ failure and the others go on.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,41 +60,86 @@ def open_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
 
+def _open_all(spark: SparkSession, items: list[tuple[Period, str]]) -> dict[Period, StructType | Exception]:
+    """Footer schemas of many paths, opened concurrently (metadata only)."""
+    def one(item):
+        period, path = item
+        try:
+            return period, open_schema(spark, path)
+        except Exception as error:  # reported per period by the caller
+            return period, error
+
+    with ThreadPoolExecutor(max_workers=OPEN_THREADS) as pool:
+        return dict(pool.map(one, items))
+
+
+OPEN_THREADS = 16
+# Above this many files, the file-to-period map is joined without a
+# broadcast hint.
+MAX_BROADCAST_FILES = 1_000_000
+
+
+def path_key(path: Column | str) -> Column:
+    """A file URI without its scheme and authority slashes, so that
+    ``file:/a``, ``file:///a`` and ``/a`` compare equal."""
+    col = F.col(path) if isinstance(path, str) else path
+    return F.regexp_replace(col, r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/")
+
+
+def _plain_key(uri: str) -> str:
+    return "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "", uri).lstrip("/")
+
+
+def _group_frame(
+    spark: SparkSession, schema: StructType, members: list[tuple[Period, str]], year: str, month: str
+) -> DataFrame:
+    """One scan over every file of a schema group; each row gets its file's
+    period through a join with a small file-to-period map."""
+    paths = [p for _, p in members]
+    frame = spark.read.schema(schema).parquet(*paths)
+    bases = [(_plain_key(p).rstrip("/"), period) for period, p in members]
+    mapping = []
+    for uri in frame.inputFiles():
+        key = _plain_key(uri)
+        for base, period in bases:
+            if key == base or key.startswith(base + "/"):
+                mapping.append((key, period[0], period[1]))
+                break
+    files = spark.createDataFrame(mapping, f"__file string, {year} int, {month} int")
+    if len(mapping) <= MAX_BROADCAST_FILES:
+        files = F.broadcast(files)
+    keyed = frame.withColumns(
+        {"source_path": F.col("_metadata.file_path"), "__file": path_key(F.col("_metadata.file_path"))}
+    )
+    return keyed.join(files, "__file", "inner").drop("__file")
+
+
 def read_landing(
     spark: SparkSession, files: Iterable[LandingFile], year: str = "file_year", month: str = "file_month"
 ) -> GroupedRead:
     """Read the landing file of each period, each keeping its own schema.
 
-    Rows carry their file's period in ``year``/``month`` columns and the path
-    of the file they came from in ``source_path``."""
+    Files are grouped by footer schema; each group is one scan. Rows carry
+    their file's period in ``year``/``month`` columns and the path of the file
+    they came from in ``source_path``."""
     result = GroupedRead()
-    by_schema: dict[str, tuple[StructType, list[tuple[Period, str]]]] = {}
+    present: list[tuple[Period, str]] = []
     for f in files:
         period = (int(f.year), int(f.month))
         if f.path is None:
             result.failures[period] = "missing: no landing file was delivered"
+        else:
+            present.append((period, f.path))
+    opened = _open_all(spark, present)
+    by_schema: dict[str, tuple[StructType, list[tuple[Period, str]]]] = {}
+    for period, path in present:
+        schema = opened[period]
+        if isinstance(schema, Exception):
+            result.failures[period] = f"unreadable landing file {path}: {_short(schema)}"
             continue
-        try:
-            schema = open_schema(spark, f.path)
-        except Exception as error:  # a missing or unreadable file fails its period only
-            result.failures[period] = f"unreadable landing file {f.path}: {_short(error)}"
-            continue
-        by_schema.setdefault(schema.json(), (schema, []))[1].append((period, f.path))
+        by_schema.setdefault(schema.json(), (schema, []))[1].append((period, path))
     for schema, members in by_schema.values():
-        frame = None
-        for (y, m), path in members:
-            part = (
-                spark.read.schema(schema)
-                .parquet(path)
-                .withColumns(
-                    {
-                        year: F.lit(y).cast("int"),
-                        month: F.lit(m).cast("int"),
-                        "source_path": F.col("_metadata.file_path"),
-                    }
-                )
-            )
-            frame = part if frame is None else frame.unionByName(part)
+        frame = _group_frame(spark, schema, members, year, month)
         result.groups.append(SchemaGroup(schema, [p for p, _ in members], frame))
     return result
 
@@ -102,26 +149,68 @@ def period_path(root: str, period: Period, names: Sequence[str] = ("pickup_year"
     return f"{root.rstrip('/')}/{names[0]}={period[0]}/{names[1]}={period[1]}"
 
 
+def existing_periods(
+    spark: SparkSession, root: str, names: Sequence[str] = ("pickup_year", "pickup_month")
+) -> set[Period]:
+    """Period folders present under a partitioned root, from one listing."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{names[0]}=*/{names[1]}=*")
+    fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    out = set()
+    for status in found:
+        if not status.isDirectory():
+            continue
+        parts = str(status.getPath().toString()).rstrip("/").split("/")
+        try:
+            y = int(parts[-2].split("=", 1)[1])
+            m = int(parts[-1].split("=", 1)[1])
+        except (IndexError, ValueError):
+            continue
+        out.add((y, m))
+    return out
+
+
 def read_partitions(
     spark: SparkSession,
     root: str,
     periods: Iterable[Period],
     names: Sequence[str] = ("pickup_year", "pickup_month"),
+    uniform: bool = False,
 ) -> GroupedRead:
     """Read chosen periods of a partitioned table, one scan per schema group,
-    with the period columns recovered from the folder names."""
+    with the period columns recovered from the folder names.
+
+    The period folders come from one listing. With ``uniform=True`` (a table
+    this library wrote with one fixed schema, such as silver or gold) all
+    present periods are one scan; otherwise each period's footer is opened
+    (concurrently) and periods are grouped by schema."""
     result = GroupedRead()
-    by_schema: dict[str, tuple[StructType, list[tuple[Period, str]]]] = {}
-    for period in periods:
-        period = (int(period[0]), int(period[1]))
+    wanted = [(int(p[0]), int(p[1])) for p in periods]
+    present = existing_periods(spark, root, names)
+    items = []
+    for period in wanted:
         path = period_path(root, period, names)
-        try:
-            schema = open_schema(spark, path)
-        except Exception as error:  # no folder, or nothing readable in it
-            result.failures[period] = f"no readable data at {path}: {_short(error)}"
-            continue
-        by_schema.setdefault(schema.json(), (schema, []))[1].append((period, path))
-    for schema, members in by_schema.values():
+        if period not in present:
+            result.failures[period] = f"no data folder at {path}"
+        else:
+            items.append((period, path))
+    if not items:
+        return result
+    if uniform:
+        first = open_schema(spark, items[0][1])
+        groups = {"all": (first, items)}
+    else:
+        opened = _open_all(spark, items)
+        groups = {}
+        for period, path in items:
+            schema = opened[period]
+            if isinstance(schema, Exception):
+                result.failures[period] = f"no readable data at {path}: {_short(schema)}"
+                continue
+            groups.setdefault(schema.json(), (schema, []))[1].append((period, path))
+    for schema, members in groups.values():
         frame = spark.read.option("basePath", root).parquet(*[p for _, p in members])
         frame = frame.withColumns({n: F.col(n).cast("int") for n in names})
         result.groups.append(SchemaGroup(schema, [p for p, _ in members], frame))
