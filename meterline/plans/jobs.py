@@ -38,7 +38,7 @@ from meterline.sources.landing import (
 )
 from meterline.sources.partitions import (
     compact_partitions,
-    observed_count,
+    observed_counts,
     overwrite_partitions,
     period_counts_metrics,
     write_empty_periods,
@@ -162,10 +162,9 @@ def bronze_ingestion(
             kept = keep_in_period(rows, ts, "file_year", "file_month")
             out = kept.withColumnsRenamed({"file_year": PERIOD[0], "file_month": PERIOD[1]})
             obs = Observation()
-            out = out.observe(obs, *period_counts_metrics(periods))
-            overwrite_partitions(compact_partitions(out, max_files), bronze_root)
-            metrics = obs.get
-            return {p: observed_count(metrics, p) for p in periods}
+            observed = out.observe(obs, *period_counts_metrics(periods))
+            overwrite_partitions(compact_partitions(observed, max_files), bronze_root)
+            return observed_counts(obs, out, periods)
 
         done, bad = _isolated(group.periods, attempt)
         counts.update(done)
@@ -226,13 +225,14 @@ def silver_transformation(
         for frame in frames[1:]:
             typed = typed.unionByName(frame)
         bronze_obs = Observation()
-        typed = typed.observe(bronze_obs, *period_counts_metrics(chosen, ("file_year", "file_month")))
-        silver = silver_from_typed(typed, zones, stamp)
+        watched = typed.observe(bronze_obs, *period_counts_metrics(chosen, ("file_year", "file_month")))
+        silver = silver_from_typed(watched, zones, stamp)
         silver_obs = Observation()
-        silver = silver.observe(silver_obs, *period_counts_metrics(chosen))
-        overwrite_partitions(compact_partitions(silver, max_files, ("pickup_datetime", "dropoff_datetime")), silver_root)
-        b, s = bronze_obs.get, silver_obs.get
-        return {p: (observed_count(b, p), observed_count(s, p)) for p in chosen}
+        observed = silver.observe(silver_obs, *period_counts_metrics(chosen))
+        overwrite_partitions(compact_partitions(observed, max_files, ("pickup_datetime", "dropoff_datetime")), silver_root)
+        b = observed_counts(bronze_obs, typed, chosen, ("file_year", "file_month"))
+        s = observed_counts(silver_obs, silver_from_typed(typed, zones, stamp), chosen)
+        return {p: (b[p], s[p]) for p in chosen}
 
     done, bad = _isolated(good, attempt) if good else ({}, {})
     failures.update(bad)
@@ -370,10 +370,9 @@ def gold_analytics(
 
             def attempt(chosen: Sequence[Period], frame: DataFrame = frame, target: str = target):
                 obs = Observation()
-                out = _only(frame, chosen, *PERIOD).observe(obs, *period_counts_metrics(chosen))
-                overwrite_partitions(compact_partitions(out, 1), target)
-                metrics = obs.get
-                return {p: observed_count(metrics, p) for p in chosen}
+                out = _only(frame, chosen, *PERIOD)
+                overwrite_partitions(compact_partitions(out.observe(obs, *period_counts_metrics(chosen)), 1), target)
+                return observed_counts(obs, out, chosen)
 
             done, table_failures = _isolated(read.periods, attempt)
             counts.update(done)

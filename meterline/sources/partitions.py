@@ -79,3 +79,22 @@ def period_counts_metrics(periods: Iterable[Period], period: Sequence[str] = PER
 
 def observed_count(metrics: dict, p: Period) -> int:
     return int(metrics.get(f"p_{p[0]}_{p[1]}", 0) or 0)
+
+
+def observed_counts(
+    observation, frame: DataFrame, periods: Iterable[Period], period: Sequence[str] = PERIOD_COLUMNS
+) -> dict[Period, int]:
+    """Per-period row counts observed during a write. When adaptive execution
+    has pruned the observed branch (every row filtered away), the metrics are
+    missing and the counts are taken by an explicit aggregate instead."""
+    periods = list(periods)
+    try:
+        metrics = observation.get
+        if metrics:
+            return {p: observed_count(metrics, p) for p in periods}
+    except Exception:  # the observation produced no row of metrics
+        pass
+    y, m = period
+    rows = frame.groupBy(F.col(y).alias("y"), F.col(m).alias("m")).count().collect()
+    found = {(int(r["y"]), int(r["m"])): int(r["count"]) for r in rows}
+    return {p: found.get(p, 0) for p in periods}
