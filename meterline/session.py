@@ -65,3 +65,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: periods, dates and durations are
+    defined on UTC instants, and a host zone would shift them (a daylight
+    saving night changes a duration by an hour)."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline.session import use_utc
+
 Period = tuple[int, int]
 
 
@@ -122,6 +124,7 @@ def read_landing(
     Files are grouped by footer schema; each group is one scan. Rows carry
     their file's period in ``year``/``month`` columns and the path of the file
     they came from in ``source_path``."""
+    use_utc(spark)
     result = GroupedRead()
     present: list[tuple[Period, str]] = []
     for f in files:
@@ -186,6 +189,7 @@ def read_partitions(
     this library wrote with one fixed schema, such as silver or gold) all
     present periods are one scan; otherwise each period's footer is opened
     (concurrently) and periods are grouped by schema."""
+    use_utc(spark)
     result = GroupedRead()
     wanted = [(int(p[0]), int(p[1])) for p in periods]
     present = existing_periods(spark, root, names)

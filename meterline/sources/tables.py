@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.session import use_utc
+
 LANDING_TABLES: tuple[tuple[str, str], ...] = (
     ("legacy", "landing_trips_legacy"),
     ("current", "landing_trips"),
@@ -20,6 +22,7 @@ LANDING_TABLES: tuple[tuple[str, str], ...] = (
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    use_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 

@@ -33,6 +33,7 @@ from meterline.operators.projections import (
 from meterline.operators.summaries import _parts
 from meterline.operators.zones import checked_lookup, enrich
 from meterline.plans.trip_plan import RunStamp
+from meterline.session import use_utc
 
 # Period of a landing file from its name, e.g. trips_2024-03.parquet.
 FILE_PERIOD_PATTERN = r"(\d{4})-(\d{2})\.parquet$"
@@ -51,6 +52,7 @@ def landing_stream(
 ) -> DataFrame:
     """New landing files of ``folder`` as a stream, with the file's period
     in ``file_year``/``file_month`` and its path in ``source_path``."""
+    use_utc(spark)
     raw = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
