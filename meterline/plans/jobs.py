@@ -4,8 +4,9 @@ landing files -> bronze -> silver -> quality gate -> gold
 
 Each stage handles all of its periods in one Spark plan per schema group and
 writes with dynamic partition overwrite, so only processed periods change.
-Row counts per period are observed during the write itself (one
-``count_if`` per period in an Observation), not by a second pass. A bad
+Row counts per period are read back from what was written, keeping only
+rows stamped by this run (one narrow scan), so a count can never include
+rows an earlier run left behind. A bad
 period does not stop the others: it is recorded in the stage's manifest, the
 good periods are written, and the stage raises at the end. If a group's job
 fails at run time (a corrupt page behind a readable footer), the group is
@@ -16,9 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.trips import LINEAGE_COLUMNS, PERIOD
@@ -38,10 +40,9 @@ from meterline.sources.landing import (
 )
 from meterline.sources.partitions import (
     compact_partitions,
-    observed_counts,
     overwrite_partitions,
-    period_counts_metrics,
     write_empty_periods,
+    written_counts,
 )
 from meterline.sources.reports import overwrite_table, write_json_report
 
@@ -112,6 +113,22 @@ def _isolated(
     return done, failed
 
 
+def _input_counts(frame: DataFrame, periods: Sequence[Period]) -> dict[Period, int]:
+    """Rows per file period of an input frame (a scan reading no data columns)."""
+    rows = frame.groupBy("file_year", "file_month").count().collect()
+    found = {(int(r[0]), int(r[1])): int(r[2]) for r in rows}
+    return {p: found.get(p, 0) for p in periods}
+
+
+def _concurrently(tasks: Sequence[tuple[Sequence[Period], Callable]]) -> list:
+    """Run independent isolated attempts as concurrent Spark jobs; each
+    returns (done, failed) as ``_isolated`` does."""
+    if len(tasks) <= 1:
+        return [_isolated(periods, attempt) for periods, attempt in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return list(pool.map(lambda task: _isolated(*task), tasks))
+
+
 def _only(frame: DataFrame, periods: Sequence[Period], year: str, month: str) -> DataFrame:
     cond = None
     for y, m in periods:
@@ -143,6 +160,7 @@ def bronze_ingestion(
     result = StageResult("bronze", BRONZE_MANIFEST)
     failures: dict[Period, str] = dict(read.failures)
     counts: dict[Period, int] = {}
+    tasks = []
     for group in read.groups:
         pickup = find_column(group.frame, "tpep_pickup_datetime")
         if pickup is None:
@@ -161,12 +179,11 @@ def bronze_ingestion(
             ).drop("source_path")
             kept = keep_in_period(rows, ts, "file_year", "file_month")
             out = kept.withColumnsRenamed({"file_year": PERIOD[0], "file_month": PERIOD[1]})
-            obs = Observation()
-            observed = out.observe(obs, *period_counts_metrics(periods))
-            overwrite_partitions(compact_partitions(observed, max_files), bronze_root)
-            return observed_counts(obs, out, periods)
+            overwrite_partitions(compact_partitions(out, max_files), bronze_root)
+            return written_counts(spark, bronze_root, periods, "batch_id", stamp.batch_id)
 
-        done, bad = _isolated(group.periods, attempt)
+        tasks.append((group.periods, attempt))
+    for done, bad in _concurrently(tasks):
         counts.update(done)
         failures.update(bad)
     for f in files:
@@ -224,21 +241,17 @@ def silver_transformation(
         typed = frames[0]
         for frame in frames[1:]:
             typed = typed.unionByName(frame)
-        bronze_obs = Observation()
-        watched = typed.observe(bronze_obs, *period_counts_metrics(chosen, ("file_year", "file_month")))
-        silver = silver_from_typed(watched, zones, stamp)
-        silver_obs = Observation()
-        observed = silver.observe(silver_obs, *period_counts_metrics(chosen))
-        overwrite_partitions(compact_partitions(observed, max_files, ("pickup_datetime", "dropoff_datetime")), silver_root)
-        b = observed_counts(bronze_obs, typed, chosen, ("file_year", "file_month"))
-        s = observed_counts(silver_obs, silver_from_typed(typed, zones, stamp), chosen)
+        silver = silver_from_typed(typed, zones, stamp, broadcastable=broadcastable)
+        overwrite_partitions(compact_partitions(silver, max_files, ("pickup_datetime", "dropoff_datetime")), silver_root)
+        b = _input_counts(typed, chosen)
+        s = written_counts(spark, silver_root, chosen, "silver_processed_timestamp", stamp.now)
         return {p: (b[p], s[p]) for p in chosen}
 
     done, bad = _isolated(good, attempt) if good else ({}, {})
     failures.update(bad)
     emptied = [p for p, (_, s) in done.items() if s == 0]
     if emptied:
-        template = silver_from_typed(typed_groups[0][1], zones, stamp)
+        template = silver_from_typed(typed_groups[0][1], zones, stamp, broadcastable=broadcastable)
         write_empty_periods(spark, template, silver_root, emptied)
     result = StageResult("silver", SILVER_MANIFEST)
     for p in periods:
@@ -361,24 +374,26 @@ def gold_analytics(
     readable = spark.createDataFrame(read.periods, "year int, month int")
     result = StageResult("gold", GOLD_MANIFEST)
     frames = _gold_frames(silver, readable, stamp) if silver is not None else {}
+    tasks = []
     for table in GOLD_TABLES:
-        target = f"{gold_root.rstrip('/')}/{table}"
-        counts: dict[Period, int] = {}
-        table_failures: dict[Period, str] = {}
-        if frames:
-            frame = frames[table]
-
-            def attempt(chosen: Sequence[Period], frame: DataFrame = frame, target: str = target):
-                obs = Observation()
-                out = _only(frame, chosen, *PERIOD)
-                overwrite_partitions(compact_partitions(out.observe(obs, *period_counts_metrics(chosen)), 1), target)
-                return observed_counts(obs, out, chosen)
-
-            done, table_failures = _isolated(read.periods, attempt)
-            counts.update(done)
-            emptied = [p for p, n in done.items() if n == 0]
+        if not frames:
+            continue
+
+        def attempt(chosen: Sequence[Period], frame: DataFrame = frames[table],
+                    target: str = f"{gold_root.rstrip('/')}/{table}"):
+            out = _only(frame, chosen, *PERIOD)
+            overwrite_partitions(compact_partitions(out, 1), target)
+            counts = written_counts(spark, target, chosen, "gold_processed_timestamp", stamp.now)
+            emptied = [p for p, n in counts.items() if n == 0]
             if emptied:
                 write_empty_periods(spark, frame, target, emptied)
+            return counts
+
+        tasks.append((read.periods, attempt))
+    # The three tables are independent; their jobs run concurrently.
+    outcomes = dict(zip(GOLD_TABLES, _concurrently(tasks))) if frames else {}
+    for table in GOLD_TABLES:
+        counts, table_failures = outcomes.get(table, ({}, {}))
         for p in periods:
             error = read.failures.get(p) or table_failures.get(p)
             if error is not None:

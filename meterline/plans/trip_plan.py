@@ -87,19 +87,26 @@ def deduplicated(clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return deduplicate(clean.select(*CLEAN_COLUMNS, *extra), TRIP_KEY)
 
 
-def enriched(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickup and dropoff zone names joined onto trips (checked broadcast)."""
-    zones, broadcastable = checked_lookup(zones)
+def enriched(trips: DataFrame, zones: DataFrame, broadcastable: bool | None = None) -> DataFrame:
+    """Pickup and dropoff zone names joined onto trips. The lookup is checked
+    (and its broadcast decided) unless ``broadcastable`` says it already was."""
+    if broadcastable is None:
+        zones, broadcastable = checked_lookup(zones)
     return enrich(enrich(trips, zones, "pickup", broadcastable), zones, "dropoff", broadcastable)
 
 
 def silver_from_typed(
-    typed: DataFrame, zones: DataFrame, stamp: RunStamp, year: str = "file_year", month: str = "file_month"
+    typed: DataFrame,
+    zones: DataFrame,
+    stamp: RunStamp,
+    year: str = "file_year",
+    month: str = "file_month",
+    broadcastable: bool | None = None,
 ) -> DataFrame:
     """The silver contract from typed rows that carry lineage columns."""
     clean = cleaned(typed, year, month)
     unique = deduplicated(clean, LINEAGE_COLUMNS)
-    return select_contract(add_processed_timestamp(enriched(unique, zones), "silver", stamp.now))
+    return select_contract(add_processed_timestamp(enriched(unique, zones, broadcastable), "silver", stamp.now))
 
 
 def silver_trips(spark: SparkSession, root: str, stamp: RunStamp | None = None) -> DataFrame:

@@ -68,33 +68,31 @@ def write_empty_periods(
         empty.coalesce(1).write.mode("overwrite").parquet(period_path(root, p, period))
 
 
-def period_counts_metrics(periods: Iterable[Period], period: Sequence[str] = PERIOD_COLUMNS) -> list:
-    """One ``count_if`` per period, for observing row counts during a write."""
-    y, m = period
-    return [
-        F.count_if((F.col(y) == p[0]) & (F.col(m) == p[1])).alias(f"p_{p[0]}_{p[1]}")
-        for p in periods
-    ]
-
-
-def observed_count(metrics: dict, p: Period) -> int:
-    return int(metrics.get(f"p_{p[0]}_{p[1]}", 0) or 0)
-
-
-def observed_counts(
-    observation, frame: DataFrame, periods: Iterable[Period], period: Sequence[str] = PERIOD_COLUMNS
+def written_counts(
+    spark: SparkSession,
+    root: str,
+    periods: Iterable[Period],
+    stamp_column: str,
+    stamp_value,
+    period: Sequence[str] = PERIOD_COLUMNS,
 ) -> dict[Period, int]:
-    """Per-period row counts observed during a write. When adaptive execution
-    has pruned the observed branch (every row filtered away), the metrics are
-    missing and the counts are taken by an explicit aggregate instead."""
-    periods = list(periods)
-    try:
-        metrics = observation.get
-        if metrics:
-            return {p: observed_count(metrics, p) for p in periods}
-    except Exception:  # the observation produced no row of metrics
-        pass
-    y, m = period
-    rows = frame.groupBy(F.col(y).alias("y"), F.col(m).alias("m")).count().collect()
+    """Rows of this run per period, counted from what was written: one scan
+    of the chosen period folders reading only the run-stamp column, keeping
+    rows stamped by this run (a batch id or processing time), so rows an
+    earlier run left in a period this run could not replace are not counted."""
+    from meterline.sources.landing import existing_periods
+
+    periods = [(int(y), int(m)) for y, m in periods]
+    present = existing_periods(spark, root, period)
+    paths = [period_path(root, p, period) for p in periods if p in present]
+    if not paths:
+        return {p: 0 for p in periods}
+    frame = spark.read.option("basePath", root).parquet(*paths).select(*period, stamp_column)
+    rows = (
+        frame.where(F.col(stamp_column) == F.lit(stamp_value))
+        .groupBy(F.col(period[0]).alias("y"), F.col(period[1]).alias("m"))
+        .count()
+        .collect()
+    )
     found = {(int(r["y"]), int(r["m"])): int(r["count"]) for r in rows}
     return {p: found.get(p, 0) for p in periods}
