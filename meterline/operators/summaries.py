@@ -208,3 +208,30 @@ def approx_zone_pairs_daily(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(pair, rsd).cast("bigint").alias("zone_pairs"),
         F.approx_count_distinct("pickup_location_id", rsd).cast("bigint").alias("pickup_zones"),
     )
+
+
+def borough_flow_monthly(silver: DataFrame) -> DataFrame:
+    """Trips, exact revenue, and mean distance and duration per period and
+    (pickup borough, dropoff borough) pair; unknown zones form NULL groups."""
+    aggs, finals = _parts(("total_trips", "total_revenue", "avg_trip_distance", "avg_trip_duration_minutes"))
+    grouped = silver.groupBy(*PERIOD, "pickup_borough", "dropoff_borough").agg(*aggs)
+    return grouped.select(*PERIOD, "pickup_borough", "dropoff_borough", *finals)
+
+
+def payment_mix_monthly(silver: DataFrame) -> DataFrame:
+    """Per period and payment type: trips, their share of the period's trips
+    (half up to 4 places), exact revenue and the exact mean tip."""
+    grouped = silver.groupBy(*PERIOD, "payment_type").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        *sum_parts("total_amount", "rev"),
+        *sum_parts("tip_amount", "tip"),
+    )
+    period_trips = F.sum("total_trips").over(Window.partitionBy(*PERIOD))
+    return grouped.withColumn("period_trips", period_trips).select(
+        *PERIOD,
+        "payment_type",
+        F.col("total_trips").cast("bigint").alias("total_trips"),
+        half_up_ratio("total_trips", "period_trips", 4).alias("trip_share"),
+        exact_sum("rev").alias("total_revenue"),
+        exact_mean("tip").alias("avg_tip_amount"),
+    )

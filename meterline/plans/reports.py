@@ -468,3 +468,13 @@ def quality_gate(spark: SparkSession, root: str, report_root: str | None = None)
     return spark.createDataFrame(
         rows, "case_name string, overall_status string, gold_allowed boolean, failed_periods bigint"
     )
+
+
+def borough_flow_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue per month between pickup and dropoff boroughs."""
+    return summaries.borough_flow_monthly(build_silver(spark, root))
+
+
+def payment_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, share, revenue and mean tip per month and payment type."""
+    return summaries.payment_mix_monthly(build_silver(spark, root))

@@ -99,14 +99,17 @@ def _group_frame(
     period through a join with a small file-to-period map."""
     paths = [p for _, p in members]
     frame = spark.read.schema(schema).parquet(*paths)
-    bases = [(_plain_key(p).rstrip("/"), period) for period, p in members]
+    bases = {_plain_key(p).rstrip("/"): period for period, p in members}
     mapping = []
     for uri in frame.inputFiles():
         key = _plain_key(uri)
-        for base, period in bases:
-            if key == base or key.startswith(base + "/"):
-                mapping.append((key, period[0], period[1]))
-                break
+        # A member path is the file itself or a folder above it.
+        probe = key
+        while probe and probe not in bases:
+            probe = probe.rsplit("/", 1)[0] if "/" in probe.strip("/") else ""
+        if probe:
+            period = bases[probe]
+            mapping.append((key, period[0], period[1]))
     files = spark.createDataFrame(mapping, f"__file string, {year} int, {month} int")
     if len(mapping) <= MAX_BROADCAST_FILES:
         files = F.broadcast(files)
