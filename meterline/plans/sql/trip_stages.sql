@@ -87,3 +87,87 @@ WITH raw AS (
          round(trip_duration_minutes * 100)::BIGINT AS dur_c
   FROM silver
 )
+, rule_text(rule_order, rule_name, description) AS (
+  VALUES
+    (0, 'row_count_positive', 'A period must contain at least one row.'),
+    (1, 'pickup_datetime_not_null', 'pickup_datetime must not be NULL.'),
+    (2, 'dropoff_datetime_not_null', 'dropoff_datetime must not be NULL.'),
+    (3, 'pickup_date_not_null', 'pickup_date must not be NULL.'),
+    (4, 'trip_distance_not_null', 'trip_distance must not be NULL.'),
+    (5, 'fare_amount_not_null', 'fare_amount must not be NULL.'),
+    (6, 'total_amount_not_null', 'total_amount must not be NULL.'),
+    (7, 'pickup_location_id_not_null', 'pickup_location_id must not be NULL.'),
+    (8, 'dropoff_location_id_not_null', 'dropoff_location_id must not be NULL.'),
+    (9, 'trip_distance_positive', 'Trip distance must be greater than 0.'),
+    (10, 'fare_amount_non_negative', 'Fare amount must be 0 or more.'),
+    (11, 'total_amount_non_negative', 'Total amount must be 0 or more.'),
+    (12, 'duration_positive', 'Trip duration must be greater than 0 minutes.'),
+    (13, 'duration_reasonable', 'Trip duration must be at most 24 hours.'),
+    (14, 'no_future_pickup_dates', 'Pickup date must not be after the as-of date.'),
+    (15, 'expected_year_month', 'Every row''s pickup must fall in the year and month of its period.')
+), landing_rows AS (
+  SELECT file_year AS year, file_month AS month, * FROM derived
+), landing_expected AS (
+  SELECT DISTINCT period_year AS year, period_month AS month FROM landing_periods
+), silver_rows AS (
+  SELECT pickup_year AS year, pickup_month AS month, * FROM dedup
+), silver_expected AS (
+  SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month
+  FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) t(d)
+), landing_counts AS (
+  SELECT e.year, e.month,
+    count(r.year) AS row_count,
+    count(r.year) FILTER (WHERE r.pickup_datetime IS NULL) AS pickup_datetime_not_null,
+    count(r.year) FILTER (WHERE r.dropoff_datetime IS NULL) AS dropoff_datetime_not_null,
+    count(r.year) FILTER (WHERE r.pickup_date IS NULL) AS pickup_date_not_null,
+    count(r.year) FILTER (WHERE r.trip_distance IS NULL) AS trip_distance_not_null,
+    count(r.year) FILTER (WHERE r.fare_amount IS NULL) AS fare_amount_not_null,
+    count(r.year) FILTER (WHERE r.total_amount IS NULL) AS total_amount_not_null,
+    count(r.year) FILTER (WHERE r.pickup_location_id IS NULL) AS pickup_location_id_not_null,
+    count(r.year) FILTER (WHERE r.dropoff_location_id IS NULL) AS dropoff_location_id_not_null,
+    count(r.year) FILTER (WHERE r.trip_distance <= 0) AS trip_distance_positive,
+    count(r.year) FILTER (WHERE r.fare_amount < 0) AS fare_amount_non_negative,
+    count(r.year) FILTER (WHERE r.total_amount < 0) AS total_amount_non_negative,
+    count(r.year) FILTER (WHERE r.trip_duration_minutes <= 0) AS duration_positive,
+    count(r.year) FILTER (WHERE r.trip_duration_minutes > 1440) AS duration_reasonable,
+    count(r.year) FILTER (WHERE r.pickup_date > DATE '2025-06-30') AS no_future_pickup_dates,
+    count(r.year) FILTER (WHERE year(r.pickup_datetime) <> r.year
+                          OR month(r.pickup_datetime) <> r.month) AS expected_year_month
+  FROM landing_expected e LEFT JOIN landing_rows r ON r.year = e.year AND r.month = e.month
+  GROUP BY e.year, e.month
+), silver_counts AS (
+  SELECT e.year, e.month,
+    count(r.year) AS row_count,
+    count(r.year) FILTER (WHERE r.pickup_datetime IS NULL) AS pickup_datetime_not_null,
+    count(r.year) FILTER (WHERE r.dropoff_datetime IS NULL) AS dropoff_datetime_not_null,
+    count(r.year) FILTER (WHERE r.pickup_date IS NULL) AS pickup_date_not_null,
+    count(r.year) FILTER (WHERE r.trip_distance IS NULL) AS trip_distance_not_null,
+    count(r.year) FILTER (WHERE r.fare_amount IS NULL) AS fare_amount_not_null,
+    count(r.year) FILTER (WHERE r.total_amount IS NULL) AS total_amount_not_null,
+    count(r.year) FILTER (WHERE r.pickup_location_id IS NULL) AS pickup_location_id_not_null,
+    count(r.year) FILTER (WHERE r.dropoff_location_id IS NULL) AS dropoff_location_id_not_null,
+    count(r.year) FILTER (WHERE r.trip_distance <= 0) AS trip_distance_positive,
+    count(r.year) FILTER (WHERE r.fare_amount < 0) AS fare_amount_non_negative,
+    count(r.year) FILTER (WHERE r.total_amount < 0) AS total_amount_non_negative,
+    count(r.year) FILTER (WHERE r.trip_duration_minutes <= 0) AS duration_positive,
+    count(r.year) FILTER (WHERE r.trip_duration_minutes > 1440) AS duration_reasonable,
+    count(r.year) FILTER (WHERE r.pickup_date > DATE '2025-06-30') AS no_future_pickup_dates,
+    count(r.year) FILTER (WHERE year(r.pickup_datetime) <> r.year
+                          OR month(r.pickup_datetime) <> r.month) AS expected_year_month
+  FROM silver_expected e LEFT JOIN silver_rows r ON r.year = e.year AND r.month = e.month
+  GROUP BY e.year, e.month
+), landing_long AS (
+  UNPIVOT (SELECT *, CASE WHEN row_count > 0 THEN 0 ELSE 1 END AS row_count_positive FROM landing_counts)
+  ON COLUMNS(* EXCLUDE (year, month, row_count)) INTO NAME rule_name VALUE failed_count
+), silver_long AS (
+  UNPIVOT (SELECT *, CASE WHEN row_count > 0 THEN 0 ELSE 1 END AS row_count_positive FROM silver_counts)
+  ON COLUMNS(* EXCLUDE (year, month, row_count)) INTO NAME rule_name VALUE failed_count
+), landing_rule_results AS (
+  SELECT l.year, l.month, l.rule_name, CASE WHEN l.failed_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+         l.failed_count::BIGINT AS failed_count, t.description
+  FROM landing_long l JOIN rule_text t USING (rule_name)
+), silver_rule_results AS (
+  SELECT l.year, l.month, l.rule_name, CASE WHEN l.failed_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status,
+         l.failed_count::BIGINT AS failed_count, t.description
+  FROM silver_long l JOIN rule_text t USING (rule_name)
+)
