@@ -220,6 +220,7 @@ def landing_to_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The daily gold table: trips, revenue, means and distance per pickup day, stamped with one run time."""
     stamp = RunStamp()
     return summaries.daily_trip_summary(build_silver(spark, root, stamp)).withColumn(
         "gold_processed_timestamp", F.lit(stamp.now).cast("timestamp")
@@ -227,6 +228,7 @@ def daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly gold table for the published periods; a period without trips still has a row with 0 trips."""
     stamp = RunStamp()
     periods = _published(spark).select(F.col("year").alias("pickup_year"), F.col("month").alias("pickup_month"))
     return summaries.monthly_revenue_summary(build_silver(spark, root, stamp), periods).withColumn(
@@ -235,6 +237,7 @@ def monthly_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The zone gold table: trips, revenue and means per month and pickup zone names (ids sharing names merge)."""
     stamp = RunStamp()
     return summaries.zone_trip_summary(build_silver(spark, root, stamp), "pickup").withColumn(
         "gold_processed_timestamp", F.lit(stamp.now).cast("timestamp")
@@ -247,6 +250,7 @@ def dropoff_zone_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def borough_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, exact revenue and revenue share per month and pickup borough."""
     return summaries.borough_monthly_revenue(build_silver(spark, root))
 
 
@@ -282,14 +286,17 @@ def gold_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_fare_percentiles_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of fare and total per month (1% rank error)."""
     return summaries.approx_fare_percentiles(build_silver(spark, root))
 
 
 def approx_duration_median_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile duration per pickup zone id over all months."""
     return summaries.approx_duration_by_zone(build_silver(spark, root))
 
 
 def approx_distinct_zone_pairs_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct pickup-dropoff zone pairs and pickup zones per day."""
     return summaries.approx_zone_pairs_daily(build_silver(spark, root))
 
 
@@ -342,6 +349,7 @@ def empty_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_trip_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, trips reported more than once among cleaned rows: groups, rows, removed rows, exact groups."""
     return profiles.duplicate_trip_groups(cleaned(typed_landing(spark, root)).select(*CLEAN_COLUMNS))
 
 
