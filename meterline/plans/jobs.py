@@ -40,6 +40,8 @@ from meterline.sources.landing import (
 )
 from meterline.sources.partitions import (
     compact_partitions,
+    files_per_period,
+    input_bytes,
     overwrite_partitions,
     write_empty_periods,
     written_counts,
@@ -150,6 +152,9 @@ def bronze_ingestion(
 ) -> StageResult:
     """Landing files to bronze, partitioned by pickup period.
 
+    Each period is written as about one file per 512 MB of its landing
+    data, at most ``max_files`` (None: no cap).
+
     Keeps only rows whose pickup lies in the file's month, in the file's own
     column types, and adds ingestion time, source file and the run's batch
     id. A period with no such row fails with '0 rows' and its earlier bronze
@@ -157,6 +162,7 @@ def bronze_ingestion(
     stamp = stamp or RunStamp()
     files = list(files)
     read = read_landing(spark, files)
+    sizes = input_bytes(spark, {(int(f.year), int(f.month)): f.path for f in files if f.path})
     result = StageResult("bronze", BRONZE_MANIFEST)
     failures: dict[Period, str] = dict(read.failures)
     counts: dict[Period, int] = {}
@@ -179,7 +185,8 @@ def bronze_ingestion(
             ).drop("source_path")
             kept = keep_in_period(rows, ts, "file_year", "file_month")
             out = kept.withColumnsRenamed({"file_year": PERIOD[0], "file_month": PERIOD[1]})
-            overwrite_partitions(compact_partitions(out, max_files), bronze_root)
+            buckets = files_per_period({p: sizes.get(p, 0) for p in periods}, max_files)
+            overwrite_partitions(compact_partitions(out, buckets), bronze_root)
             return written_counts(spark, bronze_root, periods, "batch_id", stamp.batch_id)
 
         tasks.append((group.periods, attempt))
@@ -214,6 +221,9 @@ def silver_transformation(
 ) -> StageResult:
     """Bronze periods to silver: typed, cleaned, deduplicated, zone-enriched.
 
+    Files per period follow the period's bronze size (about 512 MB each), at
+    most ``max_files`` (None: no cap).
+
     Each processed period is replaced whole; a period whose rows are all
     rejected is written empty. Bronze groups of different layouts are typed
     separately and combined after typing."""
@@ -242,7 +252,9 @@ def silver_transformation(
         for frame in frames[1:]:
             typed = typed.unionByName(frame)
         silver = silver_from_typed(typed, zones, stamp, broadcastable=broadcastable)
-        overwrite_partitions(compact_partitions(silver, max_files, ("pickup_datetime", "dropoff_datetime")), silver_root)
+        sizes = input_bytes(spark, {p: period_path(bronze_root, p) for p in chosen})
+        buckets = files_per_period(sizes, max_files)
+        overwrite_partitions(compact_partitions(silver, buckets, ("pickup_datetime", "dropoff_datetime")), silver_root)
         b = _input_counts(typed, chosen)
         s = written_counts(spark, silver_root, chosen, "silver_processed_timestamp", stamp.now)
         return {p: (b[p], s[p]) for p in chosen}

@@ -19,25 +19,65 @@ from meterline.sources.landing import Period, period_path
 PERIOD_COLUMNS: tuple[str, str] = ("pickup_year", "pickup_month")
 
 
+# Aim for output files of about this size when the file count follows size.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths: dict[Period, str]) -> dict[Period, int]:
+    """Bytes under each period's input path (file-system metadata only)."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    out = {}
+    for period, path in paths.items():
+        try:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            out[period] = int(hpath.getFileSystem(conf).getContentSummary(hpath).getLength())
+        except Exception:  # a path that cannot be measured gets one file
+            out[period] = 0
+    return out
+
+
+def files_per_period(
+    sizes: dict[Period, int], max_files: int | None, target_bytes: int = TARGET_FILE_BYTES
+) -> dict[Period, int]:
+    """Files to write per period: enough for files of about ``target_bytes``,
+    at most ``max_files`` when a cap is set."""
+    out = {}
+    for period, size in sizes.items():
+        need = max(1, -(-size // target_bytes))
+        out[period] = need if max_files is None else max(1, min(max_files, need))
+    return out
+
+
 def compact_partitions(
     df: DataFrame,
-    max_files: int | None,
+    max_files: int | None | dict[Period, int],
     spread_by: Sequence[str] = (),
     period: Sequence[str] = PERIOD_COLUMNS,
 ) -> DataFrame:
-    """Route rows so each period is written by at most ``max_files`` tasks,
-    hence at most that many files per period folder.
-
-    Rows of a period are spread over ``max_files`` buckets by a hash of
-    ``spread_by`` (default: every column), so the buckets are even. With
-    ``max_files=None`` no cap is set and adaptive execution sizes the output
-    files instead (a rebalance)."""
+    """Route rows so each period is written by a bounded number of tasks,
+    hence that many files per period folder at most.
+
+    ``max_files`` is one cap for every period, or a per-period count (from
+    ``files_per_period``), so a large month gets many files and a small one
+    few. Rows of a period are spread over its buckets by a hash of
+    ``spread_by`` (default: every column). With ``max_files=None`` adaptive
+    execution sizes the files instead (a rebalance)."""
     if max_files is None:
         return df.hint("rebalance", *period)
     if max_files == 1:
         return df.repartition(*[F.col(c) for c in period])
     columns = list(spread_by) or df.columns
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(max_files))
+    if isinstance(max_files, dict):
+        pairs = []
+        for (y, m), n in sorted(max_files.items()):
+            pairs.extend([F.lit(y * 100 + m), F.lit(int(n))])
+        lookup = F.create_map(*pairs)
+        count = F.coalesce(F.element_at(lookup, F.col(period[0]) * 100 + F.col(period[1])), F.lit(1))
+    else:
+        count = F.lit(max_files)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), count)
     return df.repartition(*[F.col(c) for c in period], bucket)
 
 
