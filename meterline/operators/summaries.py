@@ -29,7 +29,7 @@ MEASURES: tuple[tuple[str, str, str], ...] = (
 MEASURE_NAMES: tuple[str, ...] = ("total_trips",) + tuple(m for m, _, _ in MEASURES)
 
 
-def _parts(measures: Sequence[str]) -> tuple[list[Column], list[Column]]:
+def measure_parts(measures: Sequence[str]) -> tuple[list[Column], list[Column]]:
     """Aggregate expressions and the final projection for the named measures."""
     wanted = [m for m in MEASURES if m[0] in measures]
     inputs = sorted({column for _, _, column in wanted})
@@ -47,7 +47,7 @@ def summarize(
     df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str] = MEASURE_NAMES
 ) -> DataFrame:
     """Trips and exact rounded measures per group of ``keys``."""
-    aggs, finals = _parts(measures)
+    aggs, finals = measure_parts(measures)
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     grouped = df.groupBy(*key_cols).agg(*aggs)
     return grouped.select(*grouped.columns[: len(key_cols)], *finals)
@@ -213,7 +213,7 @@ def approx_zone_pairs_daily(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
 def borough_flow_monthly(silver: DataFrame) -> DataFrame:
     """Trips, exact revenue, and mean distance and duration per period and
     (pickup borough, dropoff borough) pair; unknown zones form NULL groups."""
-    aggs, finals = _parts(("total_trips", "total_revenue", "avg_trip_distance", "avg_trip_duration_minutes"))
+    aggs, finals = measure_parts(("total_trips", "total_revenue", "avg_trip_distance", "avg_trip_duration_minutes"))
     grouped = silver.groupBy(*PERIOD, "pickup_borough", "dropoff_borough").agg(*aggs)
     return grouped.select(*PERIOD, "pickup_borough", "dropoff_borough", *finals)
 

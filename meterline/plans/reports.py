@@ -49,7 +49,7 @@ def _published(spark: SparkSession) -> DataFrame:
     return period_range(spark, config.PUBLISHED_FIRST, config.PUBLISHED_LAST)
 
 
-def _silver_period(df: DataFrame) -> DataFrame:
+def with_silver_period(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.col("pickup_year")).withColumn("month", F.col("pickup_month"))
 
 
@@ -430,7 +430,7 @@ def not_null_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _silver_rules(spark: SparkSession, root: str, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    silver = _silver_period(build_silver(spark, root))
+    silver = with_silver_period(build_silver(spark, root))
     periods = _published(spark)
     results = quality.evaluate_rules(silver, quality.trip_rules(as_of), periods)
     counts = summaries.partition_row_counts(silver, periods, "year", "month")
@@ -455,7 +455,7 @@ def quality_gate(spark: SparkSession, root: str, report_root: str | None = None)
     now = RunStamp().now
     rows = []
     cases = {
-        "silver": (_silver_period(build_silver(spark, root)), _published(spark), config.PUBLISH_AS_OF),
+        "silver": (with_silver_period(build_silver(spark, root)), _published(spark), config.PUBLISH_AS_OF),
         "landing": (_landing_rule_input(spark, root), _landing_periods(spark, root), config.REVIEW_AS_OF),
     }
     for name, (df, periods, as_of) in cases.items():

@@ -30,7 +30,7 @@ from meterline.operators.projections import (
     select_contract,
     standardize,
 )
-from meterline.operators.summaries import _parts
+from meterline.operators.summaries import measure_parts
 from meterline.operators.zones import checked_lookup, enrich
 from meterline.plans.trip_plan import RunStamp
 from meterline.session import use_utc
@@ -110,7 +110,7 @@ def silver_stream(stream: DataFrame, zones: DataFrame, stamp: RunStamp) -> DataF
 def daily_parts_stream(stream: DataFrame, stamp: RunStamp) -> DataFrame:
     """Running per-day aggregate parts (trip count, exact cent sums and
     counts) of deduplicated trips; state is one row per day."""
-    aggs, _ = _parts(("total_trips", "total_revenue", "avg_total_amount", "avg_fare_amount",
+    aggs, _ = measure_parts(("total_trips", "total_revenue", "avg_total_amount", "avg_fare_amount",
                       "avg_trip_distance", "avg_trip_duration_minutes", "total_trip_distance"))
     return deduplicated_stream(stream, stamp).groupBy("pickup_date").agg(*aggs)
 
