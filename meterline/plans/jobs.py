@@ -193,8 +193,7 @@ def bronze_ingestion(
     for done, bad in _concurrently(tasks):
         counts.update(done)
         failures.update(bad)
-    for f in files:
-        p = (int(f.year), int(f.month))
+    for p in dict.fromkeys((int(f.year), int(f.month)) for f in files):
         if p in failures:
             result.rows.append((p[0], p[1], "FAILED", None, failures[p], stamp.batch_id))
             result.failed.append((p[0], p[1], failures[p]))

@@ -130,8 +130,15 @@ def read_landing(
     use_utc(spark)
     result = GroupedRead()
     present: list[tuple[Period, str]] = []
+    seen: dict[Period, str | None] = {}
     for f in files:
         period = (int(f.year), int(f.month))
+        if period in seen:
+            if seen[period] != f.path:
+                result.failures[period] = f"two landing files for one period: {seen[period]} and {f.path}"
+                present = [(p, path) for p, path in present if p != period]
+            continue
+        seen[period] = f.path
         if f.path is None:
             result.failures[period] = "missing: no landing file was delivered"
         else:

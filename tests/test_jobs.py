@@ -132,3 +132,14 @@ def test_bad_files_fail_only_their_period(spark, landing, tmp_path):
     status = {(x[0], x[1]): (x[2], x[6]) for x in silver.rows}
     assert status[(2023, 12)][0] == "FAILED" and "trip_distance" in status[(2023, 12)][1]
     assert status[(2024, 1)][0] == "FAILED"
+
+
+def test_period_listed_twice_is_read_once(spark, landing):
+    base, files, _ = landing
+    r = roots(base)
+    twice = [files[1], files[1]]
+    result = jobs.bronze_ingestion(spark, twice, r["bronze"], RunStamp())
+    assert [row[2:4] for row in result.rows] == [("SUCCESS", 4)]
+    conflicting = [files[1], LandingFile(2024, 1, files[0].path)]
+    with pytest.raises(jobs.StageError):
+        jobs.bronze_ingestion(spark, conflicting, r["bronze"] + "2", RunStamp())
