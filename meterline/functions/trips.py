@@ -63,6 +63,17 @@ TRIP_KEY: tuple[str, ...] = (
     "total_amount",
 )
 
+# Columns computed from key columns alone, hence constant within a group of
+# rows sharing the trip key; ordering by them cannot change a survivor.
+KEY_DETERMINED: tuple[str, ...] = (
+    "pickup_date",
+    "dropoff_date",
+    "pickup_year",
+    "pickup_month",
+    "pickup_day",
+    "trip_duration_minutes",
+)
+
 PERIOD: tuple[str, str] = ("pickup_year", "pickup_month")
 FILE_PERIOD: tuple[str, str] = ("file_year", "file_month")
 LINEAGE_COLUMNS: tuple[str, ...] = ("ingestion_timestamp", "source_file", "batch_id")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.trips import CLEAN_COLUMNS, LINEAGE_COLUMNS, TRIP_KEY, in_period
+from meterline.functions.trips import CLEAN_COLUMNS, KEY_DETERMINED, LINEAGE_COLUMNS, TRIP_KEY, in_period
 
 MAX_DURATION_MINUTES = 24 * 60
 
@@ -142,8 +142,12 @@ def clean_trips(df: DataFrame, year: str = "file_year", month: str = "file_month
 
 def survivor_order(columns: Sequence[str], keys: Sequence[str] = TRIP_KEY) -> list[str]:
     """Non-key, non-lineage columns in their given order: the tie-break that
-    picks the surviving copy."""
+    picks the surviving copy. For the trip key, columns computed from the key
+    alone are left out: they are equal within a group, so the survivor is the
+    same and the sort compares fewer fields."""
     skip = set(keys) | set(LINEAGE_COLUMNS) | {"silver_processed_timestamp"}
+    if tuple(keys) == TRIP_KEY:
+        skip |= set(KEY_DETERMINED)
     return [c for c in columns if c not in skip]
 
 
