@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterline.functions.money import exact_sum, sum_parts
 from meterline.functions.trips import (
     CLEAN_COLUMNS,
     OPTIONAL_RAW_COLUMNS,
@@ -210,3 +211,33 @@ def schema_drift(schema: StructType, layout: str, ignore: Sequence[str] = ("file
 
 
 SCHEMA_DRIFT_COLUMNS = "layout string, column_name string, raw_type string, silver_column string, status string"
+
+
+AMOUNT_COLUMNS: tuple[str, ...] = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+)
+
+
+def refund_profile(typed: DataFrame, year: str = "file_year", month: str = "file_month") -> DataFrame:
+    """Per file period: rows, refunds (fare and total negative and no amount
+    positive), the exact refunded total, and rows where only some amounts are
+    negative. Silver drops both kinds through its non-negative rules."""
+    no_positive = F.lit(True)
+    for c in AMOUNT_COLUMNS:
+        no_positive = no_positive & F.coalesce(F.col(c) <= 0, F.lit(True))
+    refund = (F.col("fare_amount") < 0) & (F.col("total_amount") < 0) & no_positive
+    some_negative = F.lit(False)
+    for c in AMOUNT_COLUMNS:
+        some_negative = some_negative | F.coalesce(F.col(c) < 0, F.lit(False))
+    refund = F.coalesce(refund, F.lit(False))
+    grouped = typed.groupBy(F.col(year).alias("year"), F.col(month).alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(refund).cast("bigint").alias("refund_rows"),
+        *sum_parts(F.when(refund, -F.col("total_amount")), "refunded"),
+        F.count_if(some_negative & ~refund).cast("bigint").alias("partial_negative_rows"),
+    )
+    return grouped.select(
+        "year", "month", "rows", "refund_rows",
+        F.coalesce(exact_sum("refunded"), F.lit(0.0)).alias("refunded_total"),
+        "partial_negative_rows",
+    )

@@ -486,3 +486,9 @@ def borough_flow_monthly(spark: SparkSession, root: str) -> DataFrame:
 def payment_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Trips, share, revenue and mean tip per month and payment type."""
     return summaries.payment_mix_monthly(build_silver(spark, root))
+
+
+def refund_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds per landing file period: rows that negate every amount, their
+    exact refunded total, and rows with only some negative amounts."""
+    return profiles.refund_profile(typed_landing(spark, root))
