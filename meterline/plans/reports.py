@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.trips import (
     CLEAN_COLUMNS,
+    pickup_period,
     FILE_PERIOD,
     PERIOD,
     STANDARD_COLUMNS,
@@ -33,6 +34,7 @@ from meterline.plans.trip_plan import (
     silver_from_typed,
     silver_trips as build_silver,
     trip_key_rows,
+    trip_keys,
     typed_landing,
 )
 from meterline.session import run_folder
@@ -146,7 +148,7 @@ def deduplicate_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _enrich_role(spark: SparkSession, root: str, role: str) -> DataFrame:
-    trips = deduplicated(cleaned(typed_landing(spark, root))).select(*TRIP_KEY)
+    trips = cleaned(typed_landing(spark, root)).select(*TRIP_KEY).distinct()
     lookup, broadcastable = zones.checked_lookup(read_table(spark, root, "taxi_zones"))
     out = zones.enrich(trips, lookup, role, broadcastable)
     return out.select(*TRIP_KEY, f"{role}_borough", f"{role}_zone", f"{role}_service_zone")
@@ -205,7 +207,7 @@ def lookup_validation(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_zone_ids(spark: SparkSession, root: str) -> DataFrame:
     """Location ids used by silver trips that the lookup does not know."""
     lookup, broadcastable = zones.checked_lookup(read_table(spark, root, "taxi_zones"))
-    trips = deduplicated(cleaned(typed_landing(spark, root))).select("pickup_location_id", "dropoff_location_id")
+    trips = trip_keys(spark, root, with_zones=False).select("pickup_location_id", "dropoff_location_id")
     return zones.unmatched_zone_ids(trips, lookup, broadcastable)
 
 
@@ -222,7 +224,7 @@ def landing_to_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
     """The daily gold table: trips, revenue, means and distance per pickup day, stamped with one run time."""
     stamp = RunStamp()
-    return summaries.daily_trip_summary(build_silver(spark, root, stamp)).withColumn(
+    return summaries.daily_trip_summary(trip_keys(spark, root)).withColumn(
         "gold_processed_timestamp", F.lit(stamp.now).cast("timestamp")
     )
 
@@ -231,7 +233,7 @@ def monthly_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
     """The monthly gold table for the published periods; a period without trips still has a row with 0 trips."""
     stamp = RunStamp()
     periods = _published(spark).select(F.col("year").alias("pickup_year"), F.col("month").alias("pickup_month"))
-    return summaries.monthly_revenue_summary(build_silver(spark, root, stamp), periods).withColumn(
+    return summaries.monthly_revenue_summary(trip_keys(spark, root), periods).withColumn(
         "gold_processed_timestamp", F.lit(stamp.now).cast("timestamp")
     )
 
@@ -239,25 +241,25 @@ def monthly_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
 def zone_trip_summary(spark: SparkSession, root: str) -> DataFrame:
     """The zone gold table: trips, revenue and means per month and pickup zone names (ids sharing names merge)."""
     stamp = RunStamp()
-    return summaries.zone_trip_summary(build_silver(spark, root, stamp), "pickup").withColumn(
+    return summaries.zone_trip_summary(trip_keys(spark, root), "pickup").withColumn(
         "gold_processed_timestamp", F.lit(stamp.now).cast("timestamp")
     )
 
 
 def dropoff_zone_summary(spark: SparkSession, root: str) -> DataFrame:
     """The zone summary keyed by dropoff zone names."""
-    return summaries.zone_trip_summary(build_silver(spark, root), "dropoff")
+    return summaries.zone_trip_summary(trip_keys(spark, root), "dropoff")
 
 
 def borough_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Trips, exact revenue and revenue share per month and pickup borough."""
-    return summaries.borough_monthly_revenue(build_silver(spark, root))
+    return summaries.borough_monthly_revenue(trip_keys(spark, root))
 
 
 def gold_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     """Summed trips of each gold table against the silver row count. One plan:
     the silver shuffle is shared by the four branches."""
-    silver = build_silver(spark, root)
+    silver = trip_keys(spark, root)
     silver_rows = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
     tables = {
         "daily_trip_summary": summaries.daily_trip_summary(silver),
@@ -287,17 +289,17 @@ def gold_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_fare_percentiles_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of fare and total per month (1% rank error)."""
-    return summaries.approx_fare_percentiles(build_silver(spark, root))
+    return summaries.approx_fare_percentiles(trip_keys(spark, root, with_zones=False))
 
 
 def approx_duration_median_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile duration per pickup zone id over all months."""
-    return summaries.approx_duration_by_zone(build_silver(spark, root))
+    return summaries.approx_duration_by_zone(trip_keys(spark, root, with_zones=False))
 
 
 def approx_distinct_zone_pairs_daily(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct pickup-dropoff zone pairs and pickup zones per day."""
-    return summaries.approx_zone_pairs_daily(build_silver(spark, root))
+    return summaries.approx_zone_pairs_daily(trip_keys(spark, root, with_zones=False))
 
 
 # ---------------------------------------------------------------- counts
@@ -316,7 +318,8 @@ def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
         cleaning.keep_in_period(typed), periods, "file_year", "file_month", "bronze"
     )
     silver = summaries.partition_row_counts(
-        deduplicated(cleaned(typed)), periods, "pickup_year", "pickup_month", "silver"
+        cleaned(typed).select(*TRIP_KEY).distinct().select(*pickup_period()), periods,
+        "pickup_year", "pickup_month", "silver",
     )
     return landing.unionByName(bronze).unionByName(silver)
 
@@ -326,7 +329,9 @@ def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
     periods = _published(spark)
     typed = typed_landing(spark, root)
     bronze = summaries.partition_row_counts(cleaning.keep_in_period(typed), periods, "file_year", "file_month")
-    silver = summaries.partition_row_counts(deduplicated(cleaned(typed)), periods, "pickup_year", "pickup_month")
+    silver = summaries.partition_row_counts(
+        cleaned(typed).select(*TRIP_KEY).distinct().select(*pickup_period()), periods, "pickup_year", "pickup_month"
+    )
     return summaries.reconcile_row_counts(bronze, silver)
 
 
@@ -430,7 +435,7 @@ def not_null_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _silver_rules(spark: SparkSession, root: str, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    silver = with_silver_period(build_silver(spark, root))
+    silver = with_silver_period(trip_keys(spark, root, with_zones=False))
     periods = _published(spark)
     results = quality.evaluate_rules(silver, quality.trip_rules(as_of), periods)
     counts = summaries.partition_row_counts(silver, periods, "year", "month")
@@ -455,7 +460,7 @@ def quality_gate(spark: SparkSession, root: str, report_root: str | None = None)
     now = RunStamp().now
     rows = []
     cases = {
-        "silver": (with_silver_period(build_silver(spark, root)), _published(spark), config.PUBLISH_AS_OF),
+        "silver": (with_silver_period(trip_keys(spark, root, with_zones=False)), _published(spark), config.PUBLISH_AS_OF),
         "landing": (_landing_rule_input(spark, root), _landing_periods(spark, root), config.REVIEW_AS_OF),
     }
     for name, (df, periods, as_of) in cases.items():
@@ -480,7 +485,7 @@ def quality_gate(spark: SparkSession, root: str, report_root: str | None = None)
 
 def borough_flow_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Trips and revenue per month between pickup and dropoff boroughs."""
-    return summaries.borough_flow_monthly(build_silver(spark, root))
+    return summaries.borough_flow_monthly(trip_keys(spark, root))
 
 
 def payment_mix_monthly(spark: SparkSession, root: str) -> DataFrame:

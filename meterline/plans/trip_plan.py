@@ -116,19 +116,31 @@ def silver_trips(spark: SparkSession, root: str, stamp: RunStamp | None = None)
     return silver_from_typed(typed_landing(spark, root, stamp), zones, stamp)
 
 
-def trip_key_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct trip keys of cleaned landing rows with their derived day and
-    duration.
-
-    Every gold measure is a function of the trip key (amounts, distance and
-    both times are key columns), so a summary needs only distinct keys, not
-    the surviving row: an aggregate over eight narrow columns, combined on the
-    map side, instead of a window over the full rows."""
+def trip_keys(spark: SparkSession, root: str, with_zones: bool = True) -> DataFrame:
+    """One row per distinct trip key of cleaned landing rows, with every
+    column computed from the key: dates, period, day, duration, and (with
+    ``with_zones``) pickup and dropoff zone names.
+
+    Gold measures, their group keys and the silver quality rules use only
+    these columns, so they need the set of trips, not which copy survives:
+    a hash aggregate over eight narrow columns, combined on the map side,
+    instead of a sorted window over full rows. A trip reported a million
+    times is one row per map task before the shuffle."""
     clean = cleaned(typed_landing(spark, root))
-    return clean.select(*TRIP_KEY).distinct().select(
+    keys = clean.select(*TRIP_KEY).distinct().select(
         *TRIP_KEY,
         F.to_date("pickup_datetime").alias("pickup_date"),
+        F.to_date("dropoff_datetime").alias("dropoff_date"),
         F.year("pickup_datetime").alias("pickup_year"),
         F.month("pickup_datetime").alias("pickup_month"),
+        F.dayofmonth("pickup_datetime").alias("pickup_day"),
         trip_duration_minutes("pickup_datetime", "dropoff_datetime").alias("trip_duration_minutes"),
     )
+    if not with_zones:
+        return keys
+    return enriched(keys, read_table(spark, root, "taxi_zones"))
+
+
+def trip_key_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct trip keys with their key-determined columns, without zones."""
+    return trip_keys(spark, root, with_zones=False)
