@@ -326,11 +326,11 @@ def data_quality_checks(
     report_path = write_json_report(report, f"{quality_root.rstrip('/')}/validation_reports", "silver_validation_report", stamp.now)
     summary_path = f"{quality_root.rstrip('/')}/silver_summary_table"
     overwrite_table(summary, summary_path)
-    stored = spark.read.json(report_path)
+    stored = spark.read.schema(report.schema).json(report_path)
     status = stored.select("overall_status").first()["overall_status"]
     run = QualityRun(spark.read.parquet(summary_path), stored, report_path, summary_path, status)
-    if raise_on_failure:
-        quality.quality_gate(stored)
+    if raise_on_failure and status != "PASS":
+        raise quality.QualityGateError(f"data quality validation status is {status}")
     return run
 
 
