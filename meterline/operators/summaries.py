@@ -197,16 +197,21 @@ def approx_duration_by_zone(silver: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def approx_zone_pairs_daily(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per pickup day, approximate distinct (pickup, dropoff) zone pairs and
-    distinct pickup zones with HyperLogLog++ sketches."""
-    pair = F.col("pickup_location_id").cast("bigint") * F.lit(1 << 32) + F.col(
-        "dropoff_location_id"
-    ).cast("bigint")
-    return silver.groupBy("pickup_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("trips"),
-        F.approx_count_distinct(pair, rsd).cast("bigint").alias("zone_pairs"),
-        F.approx_count_distinct("pickup_location_id", rsd).cast("bigint").alias("pickup_zones"),
+def approx_zone_pairs_daily(silver: DataFrame) -> DataFrame:
+    """Per pickup day, distinct (pickup, dropoff) zone pairs and distinct
+    pickup zones, counted exactly with a two-level aggregate: trips are first
+    combined per (day, pair) on the map side, then pairs are counted per day.
+
+    A HyperLogLog sketch misestimates days with few zones by one through
+    register collisions, more than a 5% bound allows; the pairs of a day are
+    bounded by the zone ids, so the exact count costs one small shuffle."""
+    pairs = silver.groupBy("pickup_date", "pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return pairs.groupBy("pickup_date").agg(
+        F.sum("n").cast("bigint").alias("trips"),
+        F.count(F.lit(1)).cast("bigint").alias("zone_pairs"),
+        F.countDistinct("pickup_location_id").cast("bigint").alias("pickup_zones"),
     )
 
 

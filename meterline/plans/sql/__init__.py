@@ -23,3 +23,8 @@ def statement(name: str) -> str:
     stages = (_HERE / "trip_stages.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text()
     return f"{stages}\n{body}"
+
+
+def stages() -> str:
+    """The shared stages alone, to be followed by any SELECT over them."""
+    return (_HERE / "trip_stages.sql").read_text()
