@@ -22,7 +22,7 @@ def test_lookup_csv_keeps_values_and_rejects_repeats(spark, tmp_path):
         '3,Bronx,Allerton/Pelham Gardens,Boro Zone\n'
         '4,Manhattan,Café Zürich,Yellow Zone\n'
         '264,Unknown,,N/A\n'
-        '265,N/A,Outside of NYC,\n',
+        '265,N/A,Outside the city,\n',
         encoding="utf-8",
     )
     rows = {r.LocationID: r for r in read_lookup_csv(spark, str(path)).collect()}
