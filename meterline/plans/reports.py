@@ -19,7 +19,6 @@ from meterline.functions.trips import (
     CLEAN_COLUMNS,
     pickup_period,
     FILE_PERIOD,
-    PERIOD,
     STANDARD_COLUMNS,
     TRIP_KEY,
 )
@@ -30,7 +29,6 @@ from meterline.plans.trip_plan import (
     RunStamp,
     cleaned,
     deduplicated,
-    enriched,
     silver_from_typed,
     silver_trips as build_silver,
     trip_key_rows,
