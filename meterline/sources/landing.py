@@ -99,9 +99,12 @@ def _group_frame(
     period through a join with a small file-to-period map."""
     paths = [p for _, p in members]
     frame = spark.read.schema(schema).parquet(*paths)
-    bases = {_plain_key(p).rstrip("/"): period for period, p in members}
+    # Keys in the encoded form Spark reports file paths in (a space is %20).
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    bases = {_plain_key(str(hadoop_path(p).toUri().toString())).rstrip("/"): period for period, p in members}
     mapping = []
-    for uri in frame.inputFiles():
+    listed = frame.inputFiles()
+    for uri in listed:
         key = _plain_key(uri)
         # A member path is the file itself or a folder above it.
         probe = key
@@ -110,6 +113,9 @@ def _group_frame(
         if probe:
             period = bases[probe]
             mapping.append((key, period[0], period[1]))
+    if len(mapping) != len(listed):
+        unmapped = sorted(set(_plain_key(u) for u in listed) - {k for k, _, _ in mapping})
+        raise ValueError(f"landing files not matched to a period: {unmapped[:5]}")
     files = spark.createDataFrame(mapping, f"__file string, {year} int, {month} int")
     if len(mapping) <= MAX_BROADCAST_FILES:
         files = F.broadcast(files)

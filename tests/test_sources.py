@@ -56,3 +56,19 @@ def test_overwrite_table_replaces_whole_table(spark, tmp_path):
     overwrite_table(spark.createDataFrame([(1, "PASS")], "month bigint, status string"), path)
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "PASS")]
     assert len(glob.glob(f"{path}/part-*.parquet")) == 1
+
+
+def test_landing_paths_with_spaces_and_percent_signs(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from meterline.sources.landing import LandingFile, read_landing
+
+    folder = tmp_path / "landing drop %20 files"
+    paths = {}
+    for month in (1, 2):
+        path = str(folder / f"trips 2024-{month:02d}.parquet")
+        spark.range(3 * month).withColumn("tpep_pickup_datetime", F.current_timestamp()).coalesce(1).write.parquet(path)
+        paths[month] = path
+    read = read_landing(spark, [LandingFile(2024, m, p) for m, p in paths.items()])
+    counts = {(r[0], r[1]): r[2] for r in read.groups[0].frame.groupBy("file_year", "file_month").count().collect()}
+    assert counts == {(2024, 1): 3, (2024, 2): 6}
