@@ -59,9 +59,13 @@ def landing_stream(
         .parquet(folder)
     )
     path = F.col("_metadata.file_path")
+    year = F.regexp_extract(path, pattern, 1)
+    # A file whose name carries no period stops the query rather than
+    # losing its rows to the period filter.
+    unnamed = F.raise_error(F.concat(F.lit("landing file name has no period: "), path))
     return raw.withColumns(
         {
-            "file_year": F.regexp_extract(path, pattern, 1).cast("int"),
+            "file_year": F.when(year == "", unnamed.cast("string")).otherwise(year).cast("int"),
             "file_month": F.regexp_extract(path, pattern, 2).cast("int"),
             "source_path": path,
         }

@@ -56,3 +56,16 @@ def test_streams_survive_restart_and_dedup_across_batches(spark, tmp_path):
     assert per_period == {(2024, 1): 4, (2024, 2): 1}
     assert silver.where(F.col("pickup_location_id") == 4).count() == 1
     assert silver.where(F.col("pickup_location_id") == 1).first()["pickup_zone"] == "Z"
+
+
+def test_file_without_period_stops_the_stream(spark, tmp_path):
+    import pytest
+
+    base = str(tmp_path)
+    folder = f"{base}/landing"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    arrive(spark, folder, "unlabelled.parquet", [trip(dt.datetime(2024, 1, 2, 8))])
+    stream = ls.landing_stream(spark, folder, schema)
+    query = ls.write_partitioned(ls.bronze_stream(stream, RunStamp()), f"{base}/bronze", f"{base}/ck")
+    with pytest.raises(Exception, match="no period"):
+        query.awaitTermination()
