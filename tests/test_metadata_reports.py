@@ -25,3 +25,13 @@ def test_silver_columns_fixed_for_both_layouts(spark, data_dir):
     for layout in ("current", "legacy"):
         got = [(r.column_name, r.data_type) for r in sorted(out, key=lambda r: r.position) if r.layout == layout]
         assert got == list(SILVER_FIELDS)
+
+
+def test_quality_gate_passes_silver_and_blocks_landing(spark, data_dir, tmp_path):
+    out = {r.case_name: r for r in
+           reports.quality_gate(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path)).collect()}
+    assert (out["silver"].overall_status, out["silver"].gold_allowed, out["silver"].failed_periods) == ("PASS", True, 0)
+    assert out["landing"].overall_status == "FAIL" and out["landing"].gold_allowed is False
+    assert out["landing"].failed_periods > 0
+    saved = spark.read.json(f"{tmp_path}/*/*")
+    assert saved.count() == 2
