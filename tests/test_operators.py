@@ -194,3 +194,17 @@ def test_duplicate_groups_exact_and_near(spark):
     clean = cleaning.clean_output(cleaning.clean_trips(typed(spark, rows)))
     row = profiles.duplicate_trip_groups(clean).first()
     assert (row.dup_groups, row.dup_rows, row.removed_rows, row.exact_groups) == (2, 4, 2, 1)
+
+
+def test_changed_periods_pick_latest_delivery(spark):
+    periods = spark.createDataFrame(
+        [(2025, 6, dt.datetime(2025, 8, 1)), (2025, 7, dt.datetime(2025, 8, 22)),
+         (2025, 8, dt.datetime(2025, 10, 1)), (2026, 2, None)],
+        "year int, month int, delivered_at timestamp")
+    again = spark.createDataFrame(
+        [(2025, 6, dt.datetime(2025, 8, 20)), (2025, 7, dt.datetime(2025, 10, 2)),
+         (2025, 7, dt.datetime(2025, 10, 2)), (2025, 8, dt.datetime(2025, 9, 15))],
+        "year int, month int, delivered_at timestamp")
+    out = {(r.year, r.month): (r.latest_delivery, r.redelivered)
+           for r in profiles.changed_periods(periods, again, dt.datetime(2025, 9, 1)).collect()}
+    assert out == {(2025, 7): (dt.datetime(2025, 10, 2), True), (2025, 8): (dt.datetime(2025, 10, 1), False)}
