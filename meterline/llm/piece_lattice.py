@@ -74,14 +74,17 @@ class Vocabulary:
     def bytes_of(self, edge: int) -> np.ndarray:
         return self.byte_ids[list(chr(edge - BYTES_FROM).encode("utf-8", "surrogatepass"))]
 
+    @cached_property
+    def written(self) -> list[bytes]:
+        """The bytes that each piece stands for."""
+        out = [(piece or "").encode() for piece in self.pieces]
+        for byte, i in enumerate(self.byte_ids):
+            out[i] = bytes([byte])
+        return out
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that pieces stand for, without the space put before every text."""
-        byte_of = {int(i): b for b, i in enumerate(self.byte_ids)}
-        out: list[bytes] = []
-        for i in ids.tolist():
-            piece = self.pieces[i]
-            out.append(bytes([byte_of[i]]) if piece is None else piece.encode())
-        return b"".join(out).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
 class PrefixTree:

@@ -39,9 +39,9 @@ WORD = re.compile(r" *[^ \n]+| +|\n+")
 LETTERS = r"[^\W\d_\u00b2\u00b3\u00b9]"
 SHORT_WORD = re.compile(rf" *(?:(?:(?!{LETTERS})[^ \n])*{LETTERS}+|[^ \n]+)| +|\n+")
 #: Words that are sampled together; bounds memory.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 18
 #: Words whose lattices are kept between groups of texts.
-KEPT = 80_000
+KEPT = 60_000
 #: Leaving a path after it has lost this much log-probability never wins: among
 #: the earlier regions, which hold nearly everything, one always has a larger
 #: value, as a random double is never so small as to make up for exp(-FAR).
@@ -268,7 +268,8 @@ def decoded(pieces: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([None if ids is None else vocabulary.decode(np.array(ids, np.int64)) for ids in lists.to_pylist()], pa.string())
+            flat, ends, known = lists.values.to_numpy(), lists.offsets.to_numpy(), lists.is_valid().to_numpy(zero_copy_only=False)
+            yield pa.array([vocabulary.decode(flat[a:b]) if ok else None for a, b, ok in zip(ends[:-1], ends[1:], known)], pa.string())
 
     return decode(pieces)
 
