@@ -16,7 +16,7 @@ from meterline.llm.lattice_likelihood import score_texts
 from meterline.llm.line_quality import learn_quality, quality_of
 from meterline.llm.near_duplicates import near_duplicates
 from meterline.llm.piece_lattice import Vocabulary
-from meterline.llm.segment_sampling import decoded, sampled_segmentations
+from meterline.llm.segment_sampling import encode_samples
 from meterline.llm.shared import fold, shared_folder
 from meterline.llm.sharding import assign_shards
 from meterline.llm.vector_search import top_k
@@ -60,11 +60,7 @@ def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Two different segmentations of every document, and whether decoding each gives back the text."""
     vocabulary = Vocabulary.read(spark)
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    drawn = docs.select("doc_id", "text", F.posexplode(sampled_segmentations(F.col("doc_id"), F.col("text"), vocabulary, SAMPLES)).alias("place", "drawn"))
-    return drawn.select(
-        "doc_id", (F.col("place") + 1).alias("sample"), F.size("drawn.pieces").alias("n_pieces"), "drawn.log_probability", "drawn.log_inclusion",
-        (decoded(F.col("drawn.pieces"), vocabulary) == F.col("text")).alias("restored"), "drawn.pieces")
+    return encode_samples(table(spark, folder, "documents"), vocabulary, SAMPLES).withColumn("n_pieces", F.size("pieces"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ over n, whatever the number of its segmentations.
 The draws depend on the row's key alone, so every rerun emits the same pieces.
 ``log_inclusion`` is the log of the probability that a segmentation is among
 those drawn, given the largest value left out; it weights estimates.
+``restored`` tells whether decoding the pieces gives back the text.
 
 Defined results: a null text has null samples; an empty text has one sample
 without pieces. Texts with fewer than k segmentations emit all they have. Rows
@@ -46,8 +47,8 @@ KEPT = 60_000
 #: the earlier regions, which hold nearly everything, one always has a larger
 #: value, as a random double is never so small as to make up for exp(-FAR).
 FAR = 100.0
-SAMPLE = pa.struct([("pieces", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("log_inclusion", pa.float64())])
-RESULT = "array<struct<pieces:array<int>,log_probability:double,log_inclusion:double>>"
+SAMPLE = pa.struct([("pieces", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("log_inclusion", pa.float64()), ("restored", pa.bool_())])
+RESULT = "array<struct<pieces:array<int>,log_probability:double,log_inclusion:double,restored:boolean>>"
 
 
 class _Ways:
@@ -245,7 +246,7 @@ def sampled_segmentations(key: Column, text: Column, vocabulary: Vocabulary, k:
         ways = _Ways(vocabulary)
         for keys, column in batches:
             texts, seeds = column.to_pylist(), keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            pieces, logs, inclusions, ends = [], [], [], [0]
+            pieces, logs, inclusions, restored, ends = [], [], [], [], [0]
             for group in _groups(texts):
                 own = [i for i in group if texts[i] is not None]
                 found = iter(_sample([texts[i] for i in own], seeds[own], k, ways) if own else [])
@@ -254,10 +255,11 @@ def sampled_segmentations(key: Column, text: Column, vocabulary: Vocabulary, k:
                         pieces.append(ids)
                         logs.append(log)
                         inclusions.append(inclusion)
+                        restored.append(vocabulary.decode(ids) == texts[i])
                     ends.append(len(pieces))
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
             flat = pa.array(np.concatenate(pieces) if pieces else np.zeros(0, np.int32), pa.int32())
-            samples = pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), flat), pa.array(logs, pa.float64()), pa.array(inclusions, pa.float64())], fields=list(SAMPLE))
+            samples = pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), flat), pa.array(logs, pa.float64()), pa.array(inclusions, pa.float64()), pa.array(restored, pa.bool_())], fields=list(SAMPLE))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), samples, mask=pa.array([t is None for t in texts], pa.bool_()))
 
     return sample(F.xxhash64(key), text)
