@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--name", default="trips_{year}-{month:02d}.parquet", help="landing file name pattern")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None,
                         help="as-of day for the future-date rule (default: today)")
-    parser.add_argument("--max-files", type=int, default=4,
+    parser.add_argument("--max-files", type=int, default=0,
                         help="cap on files per period for bronze and silver; 0 for no cap")
     args = parser.parse_args(argv)
 

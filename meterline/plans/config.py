@@ -22,7 +22,7 @@ REVIEW_AS_OF = dt.date(2025, 6, 30)
 PUBLISH_AS_OF = dt.date(2026, 12, 31)
 
 # Time of the last completed run, for selecting changed periods (UTC).
-LAST_RUN = dt.datetime(2025, 9, 1, 0, 0, 0)
+LAST_RUN = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 
 # Periods whose landing files were republished.
 REDELIVERED_PERIODS: tuple[tuple[int, int], ...] = ((2024, 3), (2025, 7))

@@ -89,8 +89,7 @@ class StageResult:
 
 
 def _error_text(error: Exception) -> str:
-    text = str(error).strip().splitlines()[0] if str(error).strip() else ""
-    return f"{type(error).__name__}: {text[:300]}"
+    return f"{type(error).__name__}: {str(error).strip()}"
 
 
 def _isolated(
@@ -147,7 +146,7 @@ def bronze_ingestion(
     files: Iterable[LandingFile],
     bronze_root: str,
     stamp: RunStamp | None = None,
-    max_files: int | None = 4,
+    max_files: int | None = None,
     raise_on_failure: bool = True,
 ) -> StageResult:
     """Landing files to bronze, partitioned by pickup period.
@@ -215,7 +214,7 @@ def silver_transformation(
     silver_root: str,
     zones: DataFrame,
     stamp: RunStamp | None = None,
-    max_files: int | None = 4,
+    max_files: int | None = None,
     raise_on_failure: bool = True,
 ) -> StageResult:
     """Bronze periods to silver: typed, cleaned, deduplicated, zone-enriched.
@@ -379,7 +378,7 @@ def gold_analytics(
     per period each, built independently; saves the processing log and raises
     at the end if any period of any table failed."""
     stamp = stamp or RunStamp()
-    periods = [(int(y), int(m)) for y, m in periods]
+    periods = list(dict.fromkeys((int(y), int(m)) for y, m in periods))  # a period listed twice is published once
     read = read_partitions(spark, silver_root, periods, uniform=True)
     silver = union_groups(read)
     readable = spark.createDataFrame(read.periods, "year int, month int")
@@ -431,11 +430,11 @@ class PipelineConfig:
     quality_root: str
     gold_root: str
     as_of: dt.date | None = None
-    max_files: int | None = 4
+    max_files: int | None = None
 
     @property
     def periods(self) -> list[Period]:
-        return [(f.year, f.month) for f in self.landing]
+        return list(dict.fromkeys((f.year, f.month) for f in self.landing))
 
 
 def run_pipeline(spark: SparkSession, config: PipelineConfig, zones: DataFrame, stamp: RunStamp | None = None) -> dict:

@@ -222,7 +222,7 @@ def landing_to_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 def daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
     """The daily gold table: trips, revenue, means and distance per pickup day, stamped with one run time."""
     stamp = RunStamp()
-    return summaries.daily_trip_summary(trip_keys(spark, root)).withColumn(
+    return summaries.daily_trip_summary(trip_keys(spark, root, with_zones=False)).withColumn(
         "gold_processed_timestamp", F.lit(stamp.now).cast("timestamp")
     )
 
@@ -231,7 +231,7 @@ def monthly_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
     """The monthly gold table for the published periods; a period without trips still has a row with 0 trips."""
     stamp = RunStamp()
     periods = _published(spark).select(F.col("year").alias("pickup_year"), F.col("month").alias("pickup_month"))
-    return summaries.monthly_revenue_summary(trip_keys(spark, root), periods).withColumn(
+    return summaries.monthly_revenue_summary(trip_keys(spark, root, with_zones=False), periods).withColumn(
         "gold_processed_timestamp", F.lit(stamp.now).cast("timestamp")
     )
 

@@ -42,9 +42,7 @@ class RunStamp:
     """Values fixed once per run: the batch id and one clock reading."""
 
     batch_id: str = field(default_factory=lambda: str(uuid.uuid4()))
-    now: dt.datetime = field(
-        default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    )
+    now: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc))
 
 
 def typed_trips(raw: DataFrame, keep: tuple[str, ...] = FILE_PERIOD) -> DataFrame:

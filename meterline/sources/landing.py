@@ -53,8 +53,7 @@ class GroupedRead:
 
 
 def _short(error: Exception) -> str:
-    text = str(error).strip().splitlines()[0] if str(error).strip() else type(error).__name__
-    return f"{type(error).__name__}: {text[:300]}"
+    return f"{type(error).__name__}: {str(error).strip()}"
 
 
 def open_schema(spark: SparkSession, path: str) -> StructType:

@@ -5,8 +5,10 @@ import glob
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.operators.zones import ZoneLookupError
+from meterline.plans.trip_plan import RunStamp
 from meterline.sources.lookup import read_lookup_csv
 from meterline.sources.reports import overwrite_table, report_name, write_json_report
 
@@ -72,3 +74,10 @@ def test_landing_paths_with_spaces_and_percent_signs(spark, tmp_path):
     read = read_landing(spark, [LandingFile(2024, m, p) for m, p in paths.items()])
     counts = {(r[0], r[1]): r[2] for r in read.groups[0].frame.groupBy("file_year", "file_month").count().collect()}
     assert counts == {(2024, 1): 3, (2024, 2): 6}
+
+
+def test_a_run_stamp_is_an_exact_utc_instant(spark):
+    stamp = RunStamp().now
+    row = spark.range(1).select(F.lit(stamp).cast("timestamp").cast("string").alias("t")).first()
+    assert stamp.utcoffset() == dt.timedelta(0)
+    assert dt.datetime.fromisoformat(row.t) == stamp.replace(tzinfo=None)
