@@ -21,7 +21,7 @@ from meterline.functions.trips import (
     TRIP_KEY,
 )
 from meterline.operators.cleaning import deduplicate, rejection_reason, survivor_order
-from meterline.operators.projections import find_column
+from meterline.operators.projections import add_missing_columns, find_column
 
 
 def late_arrival_profile(
@@ -162,27 +162,18 @@ def optional_column_report(df: DataFrame, input_name: str, optional: Sequence[st
     """Per optional fee column: the input column that matches it ignoring
     case, and the non-NULL values it holds after NULL doubles are supplied
     for absent columns."""
-    aggs = []
-    for i, name in enumerate(optional):
-        found = find_column(df, name)
-        value = F.col(found).cast("double") if found else F.lit(None).cast("double")
-        aggs.append(F.count(value).alias(f"n{i}"))
-    counts = df.agg(*aggs)
+    patched = add_missing_columns(df, optional)
+    counts = patched.agg(*[F.count(name).cast("bigint").alias(name) for name in optional])
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(find_column(df, name)).cast("string").alias("matched_name"),
-            F.col(f"n{i}").cast("bigint").alias("non_null"),
+            F.col(name).alias("non_null"),
+            F.lit(patched.schema[name].dataType.simpleString()).alias("result_type"),
         )
-        for i, name in enumerate(optional)
+        for name in optional
     ]
-    return counts.select(F.explode(F.array(*entries)).alias("e")).select(
-        F.lit(input_name).alias("input_name"),
-        "e.column_name",
-        "e.matched_name",
-        "e.non_null",
-        F.lit("double").alias("result_type"),
-    )
+    return counts.select(F.explode(F.array(*entries)).alias("e")).select(F.lit(input_name).alias("input_name"), "e.*")
 
 
 def schema_drift(schema: StructType, layout: str, ignore: Sequence[str] = ("file_year", "file_month")) -> list[tuple]:

@@ -37,7 +37,7 @@ def find_column(df: DataFrame, name: str) -> str | None:
 
 
 def add_lineage(
-    df: DataFrame, batch_id: str, now: dt.datetime, source_file: Column | None = None
+    df: DataFrame, batch_id: str, now: dt.datetime | Column, source_file: Column | None = None
 ) -> DataFrame:
     """Stamp ingestion time, source file and the run's batch id on each row.
 

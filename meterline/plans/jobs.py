@@ -6,11 +6,12 @@ Each stage handles all of its periods in one Spark plan per schema group and
 writes with dynamic partition overwrite, so only processed periods change.
 Row counts per period are read back from what was written, keeping only
 rows stamped by this run (one narrow scan), so a count can never include
-rows an earlier run left behind. A bad
-period does not stop the others: it is recorded in the stage's manifest, the
-good periods are written, and the stage raises at the end. If a group's job
-fails at run time (a corrupt page behind a readable footer), the group is
-retried one period at a time to isolate the bad one.
+rows an earlier run left behind.
+
+A bad period does not stop the others: it is recorded in the stage's manifest,
+the good periods are written, and the stage raises at the end. If a group's job
+fails at run time (a corrupt page behind a readable footer), its periods are
+retried by halves, each reading its own files only, until the bad one is alone.
 """
 
 from __future__ import annotations
@@ -26,13 +27,13 @@ from pyspark.sql import functions as F
 from meterline.functions.trips import LINEAGE_COLUMNS, PERIOD
 from meterline.operators import quality, summaries
 from meterline.operators.cleaning import keep_in_period
-from meterline.operators.projections import MissingColumnError, find_column, require_columns, standardize
+from meterline.operators.projections import MissingColumnError, add_lineage, require_columns, standardize
 from meterline.operators.zones import checked_lookup
 from meterline.plans.trip_plan import RunStamp, silver_from_typed
-from meterline.session import checkpoint_dir
 from meterline.sources.landing import (
     LandingFile,
     Period,
+    SchemaGroup,
     period_path,
     read_landing,
     read_partitions,
@@ -95,8 +96,8 @@ def _error_text(error: Exception) -> str:
 def _isolated(
     periods: Sequence[Period], attempt: Callable[[Sequence[Period]], dict[Period, object]]
 ) -> tuple[dict[Period, object], dict[Period, str]]:
-    """Run ``attempt`` over all periods at once; if it fails, over each period
-    alone, so one bad period cannot sink the rest."""
+    """Run ``attempt`` over all periods at once; if it fails, over each half,
+    down to single periods, so one bad period cannot sink the rest."""
     if not periods:
         return {}, {}
     try:
@@ -104,14 +105,10 @@ def _isolated(
     except Exception as error:
         if len(periods) == 1:
             return {}, {periods[0]: _error_text(error)}
-    done: dict[Period, object] = {}
-    failed: dict[Period, str] = {}
-    for p in periods:
-        try:
-            done.update(attempt([p]))
-        except Exception as error:  # the isolated period is the bad one
-            failed[p] = _error_text(error)
-    return done, failed
+    half = len(periods) // 2
+    done, failed = _isolated(periods[:half], attempt)
+    more_done, more_failed = _isolated(periods[half:], attempt)
+    return done | more_done, failed | more_failed
 
 
 def _input_counts(frame: DataFrame, periods: Sequence[Period]) -> dict[Period, int]:
@@ -167,21 +164,14 @@ def bronze_ingestion(
     counts: dict[Period, int] = {}
     tasks = []
     for group in read.groups:
-        pickup = find_column(group.frame, "tpep_pickup_datetime")
+        pickup = next((n for n in group.schema.names if n.lower() == "tpep_pickup_datetime"), None)
         if pickup is None:
             for p in group.periods:
                 failures[p] = "missing required column tpep_pickup_datetime"
             continue
 
-        def attempt(periods: Sequence[Period], frame: DataFrame = group.frame, ts: str = pickup):
-            rows = _only(frame, periods, "file_year", "file_month")
-            rows = rows.withColumns(
-                {
-                    "ingestion_timestamp": F.lit(stamp.now).cast("timestamp"),
-                    "source_file": F.col("source_path"),
-                    "batch_id": F.lit(stamp.batch_id),
-                }
-            ).drop("source_path")
+        def attempt(periods: Sequence[Period], group: SchemaGroup = group, ts: str = pickup):
+            rows = add_lineage(group.scan(periods), stamp.batch_id, stamp.now, F.col("source_path")).drop("source_path")
             kept = keep_in_period(rows, ts, "file_year", "file_month")
             out = kept.withColumnsRenamed({"file_year": PERIOD[0], "file_month": PERIOD[1]})
             buckets = files_per_period({p: sizes.get(p, 0) for p in periods}, max_files)
@@ -300,27 +290,26 @@ def data_quality_checks(
 
     Saves the run report (JSON named by UTC time, history kept) and replaces
     the per-period summary table, then raises QualityGateError when the run
-    failed: a period failed a check or could not be read."""
+    failed: a period failed a check or could not be read. An unreadable period
+    is a runtime failure of the report; the others are still validated."""
     stamp = stamp or RunStamp()
-    periods = [(int(y), int(m)) for y, m in periods]
+    periods = list(dict.fromkeys((int(y), int(m)) for y, m in periods))
     read = read_partitions(spark, silver_root, periods, uniform=True)
     rules = quality.trip_rules(as_of)
-    readable = spark.createDataFrame(read.periods, "year int, month int")
-    silver = union_groups(read)
-    if silver is None:
-        wide = readable.withColumn("row_count", F.lit(0).cast("bigint"))
-        for i, rule in enumerate(rules):
-            if rule.violation is not None:
-                wide = wide.withColumn(f"r{i}", F.lit(0).cast("bigint"))
-    else:
-        silver = silver.withColumns({"year": F.col(PERIOD[0]), "month": F.col(PERIOD[1])})
-        checkpoint_dir(spark)
-        # One scan for every rule and period; the small result is
-        # checkpointed so the summary and the report reuse it.
-        wide = quality.count_violations(silver, rules, readable).checkpoint(eager=True)
+    counted = [f"r{i}" for i, rule in enumerate(rules) if rule.violation is not None]
+    schema = ", ".join(["year int, month int, row_count bigint", *[f"{c} bigint" for c in counted]])
+
+    def attempt(chosen: Sequence[Period]) -> dict[Period, object]:
+        """Rule counts of the chosen periods: one scan, one row per period."""
+        silver = union_groups(read, chosen).withColumns({"year": F.col(PERIOD[0]), "month": F.col(PERIOD[1])})
+        wide = quality.count_violations(silver, rules, spark.createDataFrame(chosen, "year int, month int"))
+        return {(r["year"], r["month"]): r for r in wide.select("year", "month", "row_count", *counted).collect()}
+
+    counts, unreadable = _isolated(read.periods, attempt)
+    wide = spark.createDataFrame([tuple(counts[p]) for p in sorted(counts)], schema)
     results = quality.rule_results(wide, rules)
     summary = quality.quality_summary(results, wide.select("year", "month", "row_count"))
-    failures = [(p[0], p[1], e) for p, e in sorted(read.failures.items())]
+    failures = [(p[0], p[1], e) for p, e in sorted((read.failures | unreadable).items())]
     report = quality.validation_report(summary, results, failures, len(periods), stamp.now, silver_root)
     report_path = write_json_report(report, f"{quality_root.rstrip('/')}/validation_reports", "silver_validation_report", stamp.now)
     summary_path = f"{quality_root.rstrip('/')}/silver_summary_table"

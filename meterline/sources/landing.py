@@ -11,11 +11,12 @@ failure and the others go on.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,11 +36,18 @@ class LandingFile:
 
 @dataclass
 class SchemaGroup:
-    """Periods whose files share one footer schema, read by one scan."""
+    """Periods whose files share one footer schema, read by one scan.
+
+    ``scan`` reads chosen periods only, so that a retry never opens the files
+    of the others."""
 
     schema: StructType
     periods: list[Period]
-    frame: DataFrame
+    scan: Callable[[Sequence[Period]], DataFrame]
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        return self.scan(self.periods)
 
 
 @dataclass
@@ -75,16 +83,14 @@ def _open_all(spark: SparkSession, items: list[tuple[Period, str]]) -> dict[Peri
 
 
 OPEN_THREADS = 16
-# Above this many files, the file-to-period map is joined without a
-# broadcast hint.
-MAX_BROADCAST_FILES = 1_000_000
+# A file-to-period map of up to this many bytes is sent to every task.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def path_key(path: Column | str) -> Column:
-    """A file URI without its scheme and authority slashes, so that
-    ``file:/a``, ``file:///a`` and ``/a`` compare equal."""
-    col = F.col(path) if isinstance(path, str) else path
-    return F.regexp_replace(col, r"^[A-Za-z][A-Za-z0-9+.-]*:/+", "/")
+def _row_path(uri: str) -> str:
+    """A listed file's URI as ``_metadata.file_path`` shows it: without the
+    slashes of an empty authority (``file:///a`` is ``file:/a``)."""
+    return re.sub(r"^([A-Za-z][A-Za-z0-9+.-]*):///", r"\1:/", uri)
 
 
 def _plain_key(uri: str) -> str:
@@ -95,33 +101,32 @@ def _group_frame(
     spark: SparkSession, schema: StructType, members: list[tuple[Period, str]], year: str, month: str
 ) -> DataFrame:
     """One scan over every file of a schema group; each row gets its file's
-    period through a join with a small file-to-period map."""
+    period through a join with a small file-to-period map. A row whose file is
+    not in the map stops the job rather than being lost."""
     paths = [p for _, p in members]
     frame = spark.read.schema(schema).parquet(*paths)
     # Keys in the encoded form Spark reports file paths in (a space is %20).
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     bases = {_plain_key(str(hadoop_path(p).toUri().toString())).rstrip("/"): period for period, p in members}
     mapping = []
-    listed = frame.inputFiles()
-    for uri in listed:
-        key = _plain_key(uri)
+    unmatched = []
+    for uri in frame.inputFiles():
         # A member path is the file itself or a folder above it.
-        probe = key
+        probe = _plain_key(uri)
         while probe and probe not in bases:
             probe = probe.rsplit("/", 1)[0] if "/" in probe.strip("/") else ""
         if probe:
-            period = bases[probe]
-            mapping.append((key, period[0], period[1]))
-    if len(mapping) != len(listed):
-        unmapped = sorted(set(_plain_key(u) for u in listed) - {k for k, _, _ in mapping})
-        raise ValueError(f"landing files not matched to a period: {unmapped[:5]}")
-    files = spark.createDataFrame(mapping, f"__file string, {year} int, {month} int")
-    if len(mapping) <= MAX_BROADCAST_FILES:
+            mapping.append((_row_path(uri), *bases[probe]))
+        else:
+            unmatched.append(uri)
+    if unmatched:
+        raise ValueError(f"landing files not matched to a period: {unmatched}")
+    files = spark.createDataFrame(mapping, f"source_path string, {year} int, {month} int")
+    if sum(len(path) + 8 for path, _, _ in mapping) <= MAX_BROADCAST_BYTES:
         files = F.broadcast(files)
-    keyed = frame.withColumns(
-        {"source_path": F.col("_metadata.file_path"), "__file": path_key(F.col("_metadata.file_path"))}
-    )
-    return keyed.join(files, "__file", "inner").drop("__file")
+    unknown = F.raise_error(F.concat(F.lit("landing file not matched to a period: "), F.col("source_path"))).cast("int")
+    joined = frame.withColumn("source_path", F.col("_metadata.file_path")).join(files, "source_path", "left")
+    return joined.withColumn(year, F.coalesce(year, unknown))
 
 
 def read_landing(
@@ -157,8 +162,10 @@ def read_landing(
             continue
         by_schema.setdefault(schema.json(), (schema, []))[1].append((period, path))
     for schema, members in by_schema.values():
-        frame = _group_frame(spark, schema, members, year, month)
-        result.groups.append(SchemaGroup(schema, [p for p, _ in members], frame))
+        def scan(periods: Sequence[Period], schema: StructType = schema, members: list = members) -> DataFrame:
+            return _group_frame(spark, schema, [m for m in members if m[0] in periods], year, month)
+
+        result.groups.append(SchemaGroup(schema, [p for p, _ in members], scan))
     return result
 
 
@@ -218,8 +225,13 @@ def read_partitions(
     if not items:
         return result
     if uniform:
-        first = open_schema(spark, items[0][1])
-        groups = {"all": (first, items)}
+        groups = {}
+        for i, (period, path) in enumerate(items):
+            try:
+                groups["all"] = (open_schema(spark, path), items[i:])
+                break
+            except Exception as error:  # the next period's footer serves as well
+                result.failures[period] = f"no readable data at {path}: {_short(error)}"
     else:
         opened = _open_all(spark, items)
         groups = {}
@@ -230,18 +242,25 @@ def read_partitions(
                 continue
             groups.setdefault(schema.json(), (schema, []))[1].append((period, path))
     for schema, members in groups.values():
-        frame = spark.read.option("basePath", root).parquet(*[p for _, p in members])
-        frame = frame.withColumns({n: F.col(n).cast("int") for n in names})
-        result.groups.append(SchemaGroup(schema, [p for p, _ in members], frame))
+        def scan(periods: Sequence[Period], schema: StructType = schema, members: list = members) -> DataFrame:
+            paths = [path for p, path in members if p in periods]
+            frame = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            return frame.withColumns({n: F.col(n).cast("int") for n in names})
+
+        result.groups.append(SchemaGroup(schema, [p for p, _ in members], scan))
     return result
 
 
-def union_groups(read: GroupedRead) -> DataFrame | None:
-    """All groups as one frame; differing column types widen (bigint and
-    double become double), missing columns become NULL."""
+def union_groups(read: GroupedRead, periods: Sequence[Period] | None = None) -> DataFrame | None:
+    """All groups, or the chosen periods of them, as one frame; differing
+    column types widen (bigint and double become double), missing columns
+    become NULL."""
     frame = None
     for group in read.groups:
-        frame = group.frame if frame is None else frame.unionByName(group.frame, allowMissingColumns=True)
+        chosen = group.periods if periods is None else [p for p in group.periods if p in periods]
+        if chosen:
+            part = group.scan(chosen)
+            frame = part if frame is None else frame.unionByName(part, allowMissingColumns=True)
     return frame
 
 

@@ -143,3 +143,44 @@ def test_period_listed_twice_is_read_once(spark, landing):
     conflicting = [files[1], LandingFile(2024, 1, files[0].path)]
     with pytest.raises(jobs.StageError):
         jobs.bronze_ingestion(spark, conflicting, r["bronze"] + "2", RunStamp())
+
+
+def damage(path):
+    """Overwrite the data pages of a file, made up for the test, and leave its footer readable."""
+    import glob
+
+    for name in glob.glob(f"{path}/*.parquet"):
+        with open(name, "r+b") as file:
+            file.seek(4)
+            file.write(b"\xff" * 600)
+        checksum = name.rsplit("/", 1)
+        checksum = f"{checksum[0]}/.{checksum[1]}.crc"
+        if glob.glob(checksum):
+            with open(checksum, "wb"):
+                pass
+
+
+def test_corrupt_page_fails_only_its_landing_period(spark, landing, tmp_path):
+    base, _, _ = landing
+    files = []
+    for month in (1, 2, 3, 4):
+        rows = [trip(dt.datetime(2024, month, d, 9), pu=d) for d in range(1, 20)]
+        files.append(LandingFile(2024, month, write_file(spark, rows, CURRENT, f"{tmp_path}/more/trips_{month}.parquet")))
+    damage(files[2].path)
+    result = jobs.bronze_ingestion(spark, files, roots(base)["bronze"], RunStamp(), raise_on_failure=False)
+    assert [(r[1], r[2], r[3]) for r in result.rows] == [(1, "SUCCESS", 19), (2, "SUCCESS", 19), (3, "FAILED", None), (4, "SUCCESS", 19)]
+    assert "Caused by" in result.rows[2][4]
+
+
+def test_unreadable_silver_month_is_reported(spark, landing):
+    base, files, zones = landing
+    r = roots(base)
+    jobs.bronze_ingestion(spark, files[:2], r["bronze"], RunStamp())
+    jobs.silver_transformation(spark, [(2023, 12), (2024, 1)], r["bronze"], r["silver"], zones)
+    damage(f"{r['silver']}/pickup_year=2023/pickup_month=12")
+    with pytest.raises(QualityGateError):
+        jobs.data_quality_checks(spark, [(2023, 12), (2024, 1)], r["silver"], r["quality"], as_of=dt.date(2030, 1, 1))
+    report = spark.read.json(f"{r['quality']}/validation_reports/*").first()
+    assert [(f.year, f.month) for f in report.runtime_failures] == [(2023, 12)]
+    assert (report.months_validated, report.months_passed, report.overall_status) == (1, 1, "FAIL")
+    assert [(s.year, s.month) for s in spark.read.parquet(f"{r['quality']}/silver_summary_table").collect()] == [(2024, 1)]

@@ -48,7 +48,7 @@ def test_streams_survive_restart_and_dedup_across_batches(spark, tmp_path):
         stream = ls.landing_stream(spark, folder, schema)
         ls.write_partitioned(ls.bronze_stream(stream, stamp), f"{base}/bronze", f"{base}/ck_bronze").awaitTermination()
         stream = ls.landing_stream(spark, folder, schema)
-        ls.write_partitioned(ls.silver_stream(stream, zones, stamp), f"{base}/silver", f"{base}/ck_silver").awaitTermination()
+        ls.keep_silver_current(stream, f"{base}/silver", zones, f"{base}/ck_silver").awaitTermination()
     bronze = {(r[0], r[1]): r[2] for r in spark.read.parquet(f"{base}/bronze").groupBy("pickup_year", "pickup_month").count().collect()}
     assert bronze == {(2024, 1): 5, (2024, 2): 1}
     silver = spark.read.parquet(f"{base}/silver")
@@ -69,3 +69,47 @@ def test_file_without_period_stops_the_stream(spark, tmp_path):
     query = ls.write_partitioned(ls.bronze_stream(stream, RunStamp()), f"{base}/bronze", f"{base}/ck")
     with pytest.raises(Exception, match="no period"):
         query.awaitTermination()
+
+
+def zone_table(spark):
+    return spark.createDataFrame([(1, "B", "Z", "S")], "LocationID int, Borough string, Zone string, service_zone string")
+
+
+def test_a_file_of_an_old_month_still_counts(spark, tmp_path):
+    base = str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    refresh = ls.refresh_daily_summary(f"{base}/silver", f"{base}/daily")
+    for month, days in ((4, (1, 2)), (5, (1,)), (1, (8, 9, 9))):  # January comes last
+        rows = [trip(dt.datetime(2024, month, d, 8), tip=float(i)) for i, d in enumerate(days)]
+        arrive(spark, f"{base}/landing", f"trips_2024-{month:02d}.parquet", rows)
+        stream = ls.landing_stream(spark, f"{base}/landing", schema)
+        ls.keep_silver_current(stream, f"{base}/silver", zone_table(spark), f"{base}/ck", refresh=refresh).awaitTermination()
+    daily = {str(r.pickup_date): r.total_trips for r in spark.read.parquet(f"{base}/daily").collect()}
+    assert daily == {"2024-01-08": 1, "2024-01-09": 1, "2024-04-01": 1, "2024-04-02": 1, "2024-05-01": 1}
+    assert spark.read.parquet(f"{base}/silver").where("pickup_day = 9").first()["tip_amount"] == 1.0
+
+
+def test_latest_delivery_wins_in_any_order(spark, tmp_path):
+    base = str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA + ", delivered_at timestamp, revision int").schema
+    days = lambda month, *ds: [trip(dt.datetime(2024, month, d, 8)) for d in ds]
+    files = [
+        ("b_2024-01.parquet", days(1, 1, 2, 3), dt.datetime(2024, 3, 1), 1),
+        ("a_2024-01.parquet", days(1, 4), dt.datetime(2024, 2, 1), 0),
+        ("a_2024-02.parquet", days(2, 5, 6), None, 0),
+        ("b_2024-02.parquet", days(7, 5), dt.datetime(2024, 3, 2), 0),  # no valid trip: the month ends empty
+        ("c_2024-01.parquet", days(1, 7), dt.datetime(2024, 3, 1), 0),
+    ]
+    for name, rows, delivered, revision in files:
+        frame = spark.createDataFrame([(*r, delivered, revision) for r in rows], schema)
+        frame.coalesce(1).write.parquet(f"{base}/made/{name}")
+        jvm = spark.sparkContext._jvm
+        source = jvm.org.apache.hadoop.fs.Path(spark.read.parquet(f"{base}/made/{name}").inputFiles()[0])
+        target = jvm.org.apache.hadoop.fs.Path(f"{base}/landing/{name}")
+        fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(target.getParent())
+        fs.rename(source, target)
+        stream = ls.landing_stream(spark, f"{base}/landing", schema)
+        ls.keep_latest_deliveries(stream, f"{base}/silver", f"{base}/ledger", zone_table(spark), f"{base}/ck").awaitTermination()
+    kept = [(r.pickup_month, r.pickup_day) for r in spark.read.parquet(f"{base}/silver").orderBy("pickup_month", "pickup_day").collect()]
+    assert kept == [(1, 1), (1, 2), (1, 3)]
