@@ -38,7 +38,7 @@ from meterline.llm.shared import mixed, uniform
 WORD = re.compile(r" *[^ \n]+| +|\n+")
 #: The same, but cut after letters as well, where a vocabulary has no piece that holds letters and then a sign.
 LETTERS = r"[^\W\d_\u00b2\u00b3\u00b9]"
-SHORT_WORD = re.compile(rf" *(?:(?:(?!{LETTERS})[^ \n])*{LETTERS}+|[^ \n]+)| +|\n+")
+SHORT_WORD = re.compile(rf" *(?:{LETTERS}+|(?:(?!{LETTERS})[^ \n])*{LETTERS}+|[^ \n]+)| +|\n+")
 #: Words that are sampled together; bounds memory.
 TOGETHER = 1 << 18
 #: Words whose lattices are kept between groups of texts.
@@ -51,40 +51,59 @@ SAMPLE = pa.struct([("pieces", pa.list_(pa.int32())), ("log_probability", pa.flo
 RESULT = "array<struct<pieces:array<int>,log_probability:double,log_inclusion:double,restored:boolean>>"
 
 
+class _Codes(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = code = len(self)
+        return code
+
+
 class _Ways:
     """The lattices of the words met so far, with all that a draw needs.
 
     Words recur, so their lattices are kept from one group of texts to the
-    next, up to KEPT of them; later ones are made for one group only. Edge e of
+    next, until there are KEPT of them; later ones are made for one group only. Edge e of
     node n owns the numbers up to ``key[e]`` between n and n + 1; each node's
     likeliest edge comes first.
     """
 
     FIELDS = {"base": "node", "stop": "node", "first": "edge", "start": "node", "end": "node", "piece": "", "chance": "", "key": "node"}
+    PLACE = {"base": "", "stop": "node", "first": "node", "start": "edge", "end": "edge", "piece": "edge", "chance": "edge", "key": "edge"}
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words: dict[str, int] = {}
-        self.kept: dict[str, np.ndarray] = {}
+        self.words = _Codes()
+        self.room: dict[str, np.ndarray] = {}
+        self.kept = {"": 0, "node": 0, "edge": 0}  # words, nodes and edges that stay
         whole = all(SHORT_WORD.fullmatch(p) and len(SHORT_WORD.findall(p)) == 1 for p in vocabulary.pieces if p)
         self.pattern = SHORT_WORD if whole else WORD
 
     def codes(self, words: list[str]) -> np.ndarray:
         """The number of each word, after adding the lattices of new ones."""
-        code = {w: self.words.get(w) for w in dict.fromkeys(words)}
-        new = [w for w, i in code.items() if i is None]
-        made = self.kept
-        if new:
-            made = self._made(new)
-            if self.kept:
-                shift = {"node": len(self.kept["stop"]), "edge": len(self.kept["end"]), "": 0}
-                made = {k: np.concatenate((self.kept[k][:-1] if k == "first" else self.kept[k], v + np.asarray(shift[self.FIELDS[k]], v.dtype))) for k, v in made.items()}
-            code.update(zip(new, range(len(self.words), len(self.words) + len(new))))
-        self.__dict__.update(made)
-        if len(self.words) + len(new) <= KEPT:
-            self.kept = made
-            self.words.update((w, code[w]) for w in new)
-        return np.fromiter(map(code.__getitem__, words), np.int64, len(words))
+        known = len(self.words)
+        codes = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        new, self.words.new = self.words.new, []
+        made = self._made(new) if new or not self.room else {}
+        for name, values in made.items():
+            start = self.kept[self.PLACE[name]]
+            end = start + len(values)
+            if len(self.room.get(name, ())) < end:
+                room = np.empty(end + end // 4, values.dtype)
+                room[:start] = self.room.get(name, room)[:start]
+                self.room[name] = room
+            np.add(values, values.dtype.type(self.kept[self.FIELDS[name]] if self.FIELDS[name] else 0), out=self.room[name][start:end])
+            setattr(self, name, self.room[name][:end])
+        if known < KEPT:
+            self.kept = {"": len(self.words), "node": len(self.stop), "edge": len(self.end)}
+        else:
+            for word in new:
+                del self.words[word]
+        return codes
 
     def _made(self, words: list[str]) -> dict[str, np.ndarray]:
         lattice = Lattice(self.vocabulary, words)
