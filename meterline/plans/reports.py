@@ -22,7 +22,7 @@ from meterline.functions.trips import (
     STANDARD_COLUMNS,
     TRIP_KEY,
 )
-from meterline.operators import cleaning, profiles, quality, summaries, zones
+from meterline.operators import cleaning, demand, profiles, quality, summaries, zones
 from meterline.operators.projections import add_calendar_columns, add_duration, derive_trip_columns
 from meterline.plans import config
 from meterline.plans.trip_plan import (
@@ -495,3 +495,20 @@ def refund_profile(spark: SparkSession, root: str) -> DataFrame:
     """Refunds per landing file period: rows that negate every amount, their
     exact refunded total, and rows with only some negative amounts."""
     return profiles.refund_profile(typed_landing(spark, root))
+
+
+def charge_gap_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Silver totals against the sum of their charges, per month and payment type."""
+    return demand.charge_gap_audit(deduplicated(cleaned(typed_landing(spark, root))))
+
+
+def weekly_zone_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Typical demand of the published years per pickup zone, weekday and hour."""
+    first, last = dt.date(*config.PUBLISHED_FIRST, 1), dt.date(*config.PUBLISHED_LAST, 31)
+    trips = trip_key_rows(spark, root).where(F.col("pickup_date").between(first, last))
+    return demand.weekly_zone_demand(trips, read_table(spark, root, "taxi_zones"), first, last)
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """The largest number of trips under way at once, per date."""
+    return demand.peak_trips_under_way(trip_key_rows(spark, root))

@@ -22,11 +22,6 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
-    # Streaming dedup keeps about a month of trip keys; RocksDB keeps that
-    # state on local disk with incremental checkpoints instead of the heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
