@@ -18,7 +18,7 @@ from meterline.llm.near_duplicates import near_duplicates
 from meterline.llm.piece_lattice import Vocabulary
 from meterline.llm.segment_sampling import encode_samples
 from meterline.llm.shared import fold, shared_folder
-from meterline.llm.sharding import assign_shards
+from meterline.llm.sharding import write_shards
 from meterline.llm.vector_search import top_k
 from meterline.llm.warc import read_archives, write_archives
 from meterline.llm.url_rules import judge_urls, rule_table
@@ -76,9 +76,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document after a reproducible shuffle. Shards have equal row counts."""
-    placed = assign_shards(table(spark, folder, "documents"), SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """All documents written to shards of equal row counts after a reproducible shuffle, and what each slot of those holds."""
+    path = f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
+    placed = write_shards(table(spark, folder, "documents"), path, SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from meterline.llm.sharding import assign_shards, permuted
+from meterline.llm.sharding import assign_shards, permuted, write_shards
 from meterline.llm.url_rules import judge_urls, rule_table
 from meterline.llm.vector_search import top_k
 from meterline.llm.warc import LoserTree, read_archives, write_archives
@@ -38,6 +38,25 @@ def test_shards_are_even(spark):
     assert assign_shards(docs.limit(0), 10).count() == 0
 
 
+def test_shards_hold_the_documents(spark, tmp_path, monkeypatch):
+    docs = [(i % 90 or None, None if i % 5 == 0 else f"text {i % 95}", "en", i) for i in range(103)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, rank string, size long")
+    for rows_in_file, files in ((1000, 1), (4, 3)):
+        monkeypatch.setattr("meterline.llm.sharding.FILE_ROWS", rows_in_file)
+        path = tmp_path / f"shards-{files}"
+        write_shards(frame, str(path), 10)
+        found = []
+        for shard in range(10):
+            parts = sorted((path / f"shard={shard}").glob("*.parquet"))
+            rows = [r for part in parts for r in spark.read.parquet(str(part)).collect()]
+            assert len(parts) == files and [r.slot for r in rows] == list(range(len(rows))) and len(rows) in (10, 11)
+            found += [(tuple(r)[:4], shard, r.slot) for r in rows]
+        assert sorted(map(str, docs)) == sorted(str(row) for row, _, _ in found)
+        again = assign_shards(frame.repartition(7), 10).collect()
+        assert {(tuple(r)[:4], r.shard, r.slot) for r in again} == set(found)
+    assert write_shards(frame.limit(0), str(tmp_path / "none"), 10).count() == 0
+
+
 def test_best_vectors_match_all_scores(spark):
     pick = np.random.default_rng(5)
     vectors = [pick.normal(size=12).tolist() for _ in range(300)] + [[0.5] * 12] * 60
