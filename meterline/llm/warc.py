@@ -86,8 +86,11 @@ def url_key(url: str) -> str:
 
 def _parse(pieces: Iterator[str]) -> Iterator[tuple]:
     """Index entries of the records of consecutive archives. ``pieces`` is their
-    text, cut at every blank line; a payload may hold such lines too."""
-    for head in pieces:
+    text, cut at every blank line; a payload may hold such lines too. After a
+    payload that ends in a line break the cut comes early, so that the piece
+    with the rest of the record end also holds the next record's head."""
+    head = next(pieces, None)
+    while head is not None:
         fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
         http = next(pieces)
         full = int(http.rsplit("Content-Length: ", 1)[1])
@@ -97,13 +100,15 @@ def _parse(pieces: Iterator[str]) -> Iterator[tuple]:
         while got < left:
             parts.append(next(pieces).encode())
             got += len(END) + len(parts[-1])
-        payload = END.encode().join(parts)
+        content = END.encode().join(parts)
+        payload, rest = content[:left], content[left:]
         digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
         kind = fields["WARC-Type"]
-        if len(payload) != left or kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+        if rest and not rest.startswith(END.encode()) or kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
             raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
         refers_to = _number(fields["WARC-Refers-To"]) if kind == "revisit" else None
         yield url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], _number(fields["WARC-Record-ID"]), kind, full, digest, refers_to
+        head = rest[len(END):].decode() or next(pieces, None)
 
 
 class LoserTree:

@@ -88,6 +88,14 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert len(got) == len(html) and [(r.url_key, r.page_id) for r in got] == sorted((r.url_key, r.page_id) for r in got)
 
 
+def test_archived_pages_may_end_in_line_breaks(spark, tmp_path):
+    html = [start + "\r\n" * n + end for start in ("", "<p>", "\r\n\r\n<p>") for n in range(6) for end in ("", "\r", "\n")]
+    pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string").selectExpr("page_id", "'http://a.org/' || page_id as url", "html")
+    write_archives(pages, str(tmp_path / "archives"), "2024-01-01T00:00:00Z", least=1 << 20)
+    got = {r.page_id: (r.record_type, r.payload_bytes, r.payload_digest) for r in read_archives(spark, str(tmp_path / "archives")).collect()}
+    assert got == {i: ("response", len(h), base64.b32encode(hashlib.sha1(h.encode()).digest()).decode()) for i, h in enumerate(html)}
+
+
 def test_loser_tree_merges():
     pick = random.Random(6)
     for runs in (0, 1, 2, 5, 8):
