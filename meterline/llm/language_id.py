@@ -7,8 +7,9 @@ language, so that single odd words do not break a span. A document's language
 is the one whose spans hold most letters.
 
 Defined results: null text and text without a letter give ``und`` with score 0
-and no spans. Equal letter counts go to the language that comes first in the
-alphabet. With no labelled text at all, every document is ``und``.
+and no spans; marks alone, as in emoji, are no letters. Equal letter counts go
+to the language that comes first in the alphabet. With no labelled text at all,
+every document is ``und``.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ CELLS = 1 << 16
 UNDETERMINED = "und"
 #: Most characters (or words) that are held as arrays at once; a longer text is read in parts.
 PART = 1 << 20
+#: Set in the letter table for combining marks, which belong to a word only beside a letter.
+MARK = 0x80
 
 RESULT = "struct<lang:string,score:double,spans:array<struct<lang:string,first_word:int,words:int>>>"
 SPAN = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("words", pa.int32())])
@@ -53,13 +56,15 @@ SPAN = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("words", p
 
 @cache
 def _letter_table() -> np.ndarray:
-    """Per code point: 0 for no letter, else 1 + its script's index."""
+    """Per code point: 0 for neither letter nor mark, else 1 + its script's index, for marks with MARK added."""
     table = np.zeros(0x110000, np.uint8)
-    letters = np.fromiter((unicodedata.category(chr(i))[0] in "LM" for i in range(0x110000)), bool, 0x110000)
+    category = np.fromiter((ord(unicodedata.category(chr(i))[0]) for i in range(0x110000)), np.uint8, 0x110000)
+    letters = (category == ord("L")) | (category == ord("M"))
     table[letters] = len(SCRIPTS)
     for k, ranges in enumerate(SCRIPT_RANGES.values()):
         for first, last in ranges:
             table[first:last + 1][letters[first:last + 1]] = k + 1
+    table[category == ord("M")] |= MARK
     return table
 
 
@@ -84,7 +89,7 @@ def _parts(text: str) -> Iterator[str]:
 
 
 def read_words(text: str) -> Words | None:
-    """Runs of letters, each as its trigrams including one cell of border on either side."""
+    """Runs of letters and their marks, each as its trigrams including one cell of border on either side."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     kinds = _letter_table()[codes]
     letter = kinds > 0
@@ -92,6 +97,12 @@ def read_words(text: str) -> Words | None:
     if not len(edge):
         return None
     first, end = edge[::2], edge[1::2]
+    if kinds.max() >= MARK:
+        spoken = np.logical_or.reduceat(letter & (kinds < MARK), first)
+        letter[np.flatnonzero(letter)[~np.repeat(spoken, end - first)]] = False
+        first, end, kinds = first[spoken], end[spoken], kinds & (MARK - 1)
+        if not len(first):
+            return None
     x = np.where(letter, codes, 32).astype(np.uint32)
     grams = (x[:-2] * np.uint32(0x9E3779B1)) ^ (x[1:-1] * np.uint32(0x85EBCA77)) ^ (x[2:] * np.uint32(0xC2B2AE3D))
     grams = ((grams ^ (grams >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(16)

@@ -51,6 +51,9 @@ def test_languages_and_spans(spark):
     assert [(s.lang, s.words) for s in found[0].spans] == [("en", 33), ("de", len(GERMAN))] and found[0].lang == "en"
     assert found[1].lang == "de"
     assert [f.lang for f in found[2:6]] == ["und"] * 4 and all(0 <= f.score <= 1 for f in found)
+    marks = ["\u2764\ufe0f", "1\ufe0f\u20e3 2\ufe0f\u20e3", "\u0301", "\u2764\ufe0f die Katze schlie\u0301fen 1\u20e3"]
+    found = [r.f for r in frame(spark, marks).select(language_of(F.col("text"), model).alias("f")).collect()]
+    assert [(f.lang, f.score, [s.words for s in f.spans]) for f in found] == [("und", 0, [])] * 3 + [("de", 1, [3])]
     nothing = learn_languages(frame(spark, []))
     assert frame(spark, texts[:2]).select(language_of(F.col("text"), nothing)["lang"].alias("l")).distinct().collect()[0].l == "und"
 
