@@ -297,6 +297,7 @@ def decoded(pieces: Column, vocabulary: Vocabulary) -> Column:
 
 def encode_samples(docs: DataFrame, vocabulary: Vocabulary, k: int = 2) -> DataFrame:
     """One row per document and sample: ``doc_id``, ``sample`` (from 1), the
-    pieces and their log-probability and log-inclusion."""
+    pieces and their log-probability and log-inclusion. A document without text
+    keeps one row, with nulls in these."""
     found = docs.select("doc_id", sampled_segmentations(F.col("doc_id"), F.col("text"), vocabulary, k).alias("samples"))
-    return found.select("doc_id", F.posexplode("samples").alias("place", "s")).select("doc_id", (F.col("place") + 1).alias("sample"), "s.*")
+    return found.select("doc_id", F.posexplode_outer("samples").alias("place", "s")).select("doc_id", (F.col("place") + 1).alias("sample"), "s.*")

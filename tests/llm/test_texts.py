@@ -106,10 +106,11 @@ def test_samples_differ_and_decode(spark, vocabulary):
     docs = frame(spark, texts)
     rows = encode_samples(docs, vocabulary, 3).withColumn("back", decoded(F.col("pieces"), vocabulary)).collect()
     assert all(r.back == texts[r.doc_id] for r in rows)
-    assert len({(r.doc_id, tuple(r.pieces)) for r in rows}) == len(rows)
-    assert Counter(r.doc_id for r in rows)[0] == 3 and {r.doc_id for r in rows} == set(range(len(texts))) - {1}
+    assert [tuple(r)[1:] for r in rows if texts[r.doc_id] is None] == [(None,) * (len(rows[0]) - 1)]
+    assert len({(r.doc_id, tuple(r.pieces or ())) for r in rows}) == len(rows)
+    assert Counter(r.doc_id for r in rows)[0] == 3 and {r.doc_id for r in rows} == set(range(len(texts)))
     again = encode_samples(docs.repartition(3), vocabulary, 3).collect()
-    assert {(r.doc_id, r.sample, tuple(r.pieces)) for r in again} == {(r.doc_id, r.sample, tuple(r.pieces)) for r in rows}
+    assert {(r.doc_id, r.sample, tuple(r.pieces or ())) for r in again} == {(r.doc_id, r.sample, tuple(r.pieces or ())) for r in rows}
 
 
 def test_text_scores(spark, vocabulary):
