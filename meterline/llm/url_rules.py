@@ -39,9 +39,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     slashes = lambda c: F.length(c) - F.length(F.replace(c, F.lit("/"), F.lit("")))
     most = rules.agg(F.max(F.size(F.split("rule_host", r"\."))), F.max(slashes(F.col("folder")))).first()
     labels, folders = most[0] or 1, most[1] or 0
-    rules = rules.groupBy(_digest(F.col("rule_host"), F.col("folder")).alias("digest")).agg(F.collect_set(F.struct(
-        F.length("rule").alias("size"), (F.col("verdict") == "block").alias("blocks"), "rule", "verdict", "rule_path")).alias("rules"))
-    rules = rules.withColumn("short", F.left("digest", F.lit(8)))
+    rules = rules.withColumn("digest", _digest(F.col("rule_host"), F.col("folder")))
+    rules = rules.groupBy(F.left("digest", F.lit(8)).alias("short")).agg(F.collect_set(F.struct(
+        F.length("rule").alias("size"), (F.col("verdict") == "block").alias("blocks"), "rule", "verdict", "rule_path", "digest")).alias("rules"))
 
     place = F.locate("://", F.col("url"))
     rest = F.when(place > 0, F.expr("substring(url, locate('://', url) + 3)")).otherwise("")
@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     keys = suffixes.select("page_id", "host", "path", "h", "suffix", F.posexplode("folders").alias("f", "prefix")).where("prefix is not null")
     keys = keys.select("page_id", "host", "path", (F.col("h") + F.col("f") == 0).alias("first"), _digest(F.col("suffix"), F.col("prefix")).alias("own"))
 
-    matched = keys.join(rules, (F.left("own", F.lit(8)) == F.col("short")) & (F.col("own") == F.col("digest")), "left")
-    fitting = F.array_max(F.filter("rules", lambda rule: F.startswith(F.col("path"), rule["rule_path"])))
+    matched = keys.join(rules, F.left("own", F.lit(8)) == F.col("short"), "left")
+    fitting = F.array_max(F.filter("rules", lambda rule: (rule["digest"] == F.col("own")) & F.startswith(F.col("path"), rule["rule_path"])))
     judged = matched.groupBy("page_id", "host", "path").agg(F.max(fitting).alias("best"), F.count_if("first").alias("copies"))
     return judged.select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")

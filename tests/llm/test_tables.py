@@ -24,6 +24,16 @@ def test_longest_rule_wins(spark):
     assert judge_urls(pages.union(pages), rule_table(spark, rules)).count() == 20
 
 
+def test_rules_with_equal_short_digests(spark):
+    first, second = "site70793.org", "site84462.org"  # their digests begin with the same eight digits
+    pages = spark.createDataFrame([(1, f"http://{first}/a"), (2, f"http://{second}/a")], "page_id long, url string")
+    judged = judge_urls(pages, rule_table(spark, {first: "block", second: "allow"}), "none")
+    assert {(r.page_id, r.rule, r.verdict) for r in judged.collect()} == {(1, first, "block"), (2, second, "allow")}
+    assert {r.verdict for r in judge_urls(pages, rule_table(spark, {first: "block"}), "none").collect()} == {"block", "none"}
+    joins = [line for line in judged._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 1 and "short" in joins[0] and "digest" not in joins[0]
+
+
 def test_places_are_a_permutation(spark):
     for n in (1, 2, 3, 17, 1000):
         places = [r.p for r in spark.range(n).select(permuted("id", n).alias("p")).collect()]
