@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.decontamination import find_items
+from meterline.llm.exact_copies import label_copies
 from meterline.llm.language_id import language_of, learn_languages
 from meterline.llm.lattice_likelihood import score_texts
 from meterline.llm.line_quality import learn_quality, quality_of
@@ -19,6 +20,7 @@ from meterline.llm.piece_lattice import Vocabulary
 from meterline.llm.segment_sampling import encode_samples
 from meterline.llm.shared import fold, shared_folder
 from meterline.llm.sharding import write_shards
+from meterline.llm.token_alignment import align, rate_links
 from meterline.llm.vector_search import top_k
 from meterline.llm.warc import read_archives, write_archives
 from meterline.llm.url_rules import judge_urls, rule_table
@@ -105,3 +107,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(table(spark, folder, "pages"), path, crawled_at="2024-01-01T00:00:00Z")
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the documents with equal text stays, whatever their white space."""
+    return label_copies(table(spark, folder, "documents"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document."""
+    texts = align(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "aligned.*")
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return rate_links(texts.withColumn("groups_sha256", digest).drop("groups"))
