@@ -5,11 +5,11 @@ deleted; the SHA-256 digest of what remains stands for them. Of equal texts the
 longest original stays, then that with the smallest doc_id.
 
 Few texts may make up a large part of a corpus, so the work is split. A
-Misra-Gries summary, kept per task and merged in two steps, names the frequent
-digests. One aggregation, which combines rows before they are sent, then finds
-their exact counts and winners. These are at most FREQUENT rows and go to every
-task, which settles frequent texts where they are read. All other digests are
-shuffled as usual, and none of them holds more than 1 in 500 rows.
+Misra-Gries summary of each part of the rows names the frequent digests. One
+aggregation, which combines rows before they are sent, then finds their exact
+counts and winners. These are at most FREQUENT rows and go to every task, which
+settles frequent texts where they are read. All other digests are shuffled as
+usual, and none of them holds more than 1 in 500 rows.
 
 Defined results: a null text counts as empty, and empty texts are equal. Rows
 without doc_id come after those with one. Of rows that agree in everything one
@@ -26,8 +26,8 @@ from meterline.llm.shared import stored
 #: Digests that are settled without a shuffle, and counters of each summary.
 #: A summary is off by less than 1 row in 2,000, so no digest above 1 in 500 rows is missed.
 FREQUENT, TRACKED = 1000, 8192
-#: Summaries that are merged before the last one.
-MERGED = 64
+#: Parts of the rows with a summary of their own. What is frequent among all rows is so in one part at least.
+PARTS = 64
 
 ORDER = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
 
@@ -46,9 +46,8 @@ def _keyed(docs: DataFrame, *carried: Column) -> DataFrame:
 
 def frequent_winners(keyed: DataFrame) -> DataFrame:
     """``digest``, ``group_size`` and ``first`` (the row that stays) of the frequent digests, at most FREQUENT rows."""
-    parts = keyed.groupBy(F.spark_partition_id() % MERGED).agg(F.expr(f"approx_top_k_accumulate(digest, {TRACKED})").alias("summary"))
-    top = parts.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {TRACKED}), {FREQUENT})").alias("top"))
-    named = top.select(F.explode("top.item").alias("digest"))
+    parts = keyed.groupBy(F.spark_partition_id() % PARTS).agg(F.expr(f"approx_top_k(digest, {FREQUENT}, {TRACKED})").alias("top"))
+    named = parts.select(F.inline("top")).groupBy(F.col("item").alias("digest")).agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "digest").limit(FREQUENT).drop("n")
     rows = keyed.join(F.broadcast(named), "digest")
     return stored(rows.groupBy("digest").agg(F.count("*").alias("group_size"), F.min(ORDER).alias("first")).where("group_size > 1"), "frequent-digests")
 
