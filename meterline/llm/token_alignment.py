@@ -159,7 +159,8 @@ def align(docs: DataFrame, folder: str | None = None, byte_level: str = "byte_bp
         for texts in batches:
             size = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False))
             cuts = [0, *(1 + np.flatnonzero(np.diff(size // TOGETHER))).tolist(), len(texts)]
-            yield pa.concat_arrays([align_batch(texts[i:j].to_pylist(), both) for i, j in zip(cuts, cuts[1:])])
+            for i, j in zip(cuts, cuts[1:]):
+                yield align_batch(texts[i:j].to_pylist(), both)
 
     return docs.withColumn("aligned", aligned("text"))
 
