@@ -102,14 +102,19 @@ REJECTION_REASONS: tuple[str, ...] = (
 )
 
 
-def rejection_reason(year: str = "file_year", month: str = "file_month") -> Column:
+def rejection_reason(
+    year: str = "file_year", month: str = "file_month", distance_rule: Column | None = None
+) -> Column:
     """The first silver validity rule a typed, derived trip row breaks, or NULL
-    when it passes all eleven."""
+    when it passes all eleven. ``distance_rule`` may stand in for the rule that
+    distances are positive."""
+    if distance_rule is None:
+        distance_rule = positive_rule("trip_distance")
     return (
         F.when(F.col("pickup_datetime").isNull(), "pickup_null")
         .when(~_ok(in_period("pickup_datetime", year, month)), "outside_file_period")
         .when(F.col("dropoff_datetime").isNull(), "dropoff_null")
-        .when(~_ok(positive_rule("trip_distance")), "distance_not_positive")
+        .when(~_ok(distance_rule), "distance_not_positive")
         .when(~_ok(F.col("fare_amount") >= 0), "fare_negative")
         .when(~_ok(F.col("total_amount") >= 0), "total_negative")
         .when(
@@ -170,6 +175,15 @@ def deduplicate(
     ).drop("__survivor")
 
 
+def without_trips(trips: DataFrame, others: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
+    """``trips`` whose key is not among ``others``."""
+    others = others.select(*[F.col(key).alias(f"other_{key}") for key in keys])
+    rule = F.lit(True)
+    for key in keys:
+        rule = rule & F.col(key).eqNullSafe(F.col(f"other_{key}"))
+    return trips.join(others, rule, "left_anti")
+
+
 def clean_output(df: DataFrame) -> DataFrame:
     """The cleaned-trip columns in their contract order."""
     return df.select(*CLEAN_COLUMNS)

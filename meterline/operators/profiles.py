@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,20 +89,24 @@ def rejected_rows(
     the first validity rule it breaks, or 'duplicate' when it is valid but
     another row with the same trip key survives the dedup.
 
-    Rows get an id at the scan; survivors are picked by the same fixed order
-    the dedup uses (the id breaks ties between exact copies), and duplicates
-    are valid rows whose id is not a survivor's. Each step is a partial-limit
-    window or an id join, so a trip reported a million times never lands as
-    one group in one task."""
-    rows = derived.withColumn("__rid", F.monotonically_increasing_id()).withColumn(
-        "__reason", rejection_reason(year, month)
-    )
-    valid = rows.where(F.col("__reason").isNull())
-    order = survivor_order([c for c in CLEAN_COLUMNS if c in derived.columns], keys) + ["__rid"]
-    survivors = deduplicate(valid.select(*keys, *order), keys, order).select("__rid")
-    duplicates = valid.join(survivors, "__rid", "left_anti").withColumn("reason", F.lit("duplicate"))
-    invalid = rows.where(F.col("__reason").isNotNull()).withColumn("reason", F.col("__reason"))
-    return invalid.unionByName(duplicates).drop("__rid", "__reason")
+    Valid rows are first counted by key alone, and only those of repeated keys
+    go on. Equal ones among them become one row with a count, the variants of a
+    key are ranked in the order the dedup uses, and all but one row of the first
+    variant are rejected. So a trip reported a million times is one row to shuffle."""
+    rows = derived.withColumn("reason", rejection_reason(year, month))
+    valid = rows.where(F.col("reason").isNull()).drop("reason")
+    names = [F.col(key).alias(f"repeated_{key}") for key in keys]
+    repeated = valid.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"repeated_{key}"))
+    variants = valid.join(repeated, same, "left_semi").groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("copies"))
+    order = survivor_order([c for c in CLEAN_COLUMNS if c in derived.columns], keys)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order]))
+    surplus = F.col("copies") - F.when(F.col("place") == 1, 1).otherwise(0)
+    ranked = variants.withColumn("place", place).withColumn("surplus", surplus).where("surplus > 0")
+    duplicates = ranked.select(*valid.columns, F.explode(F.sequence(F.lit(1).cast("bigint"), "surplus")).alias("copy")).drop("copy")
+    return rows.where(F.col("reason").isNotNull()).unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
 
 
 def reason_counts(rejected: DataFrame, year: str = "file_year", month: str = "file_month") -> DataFrame:
@@ -206,6 +210,7 @@ SCHEMA_DRIFT_COLUMNS = "layout string, column_name string, raw_type string, silv
 
 AMOUNT_COLUMNS: tuple[str, ...] = (
     "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+    "congestion_surcharge", "airport_fee",
 )
 
 

@@ -36,41 +36,42 @@ class Rule:
 
 
 def row_count_positive() -> Rule:
-    return Rule("row_count_positive", "A period must contain at least one row.")
+    return Rule("row_count_positive", "row count > 0")
 
 
 def not_null(column: str) -> Rule:
-    return Rule(f"{column}_not_null", f"{column} must not be NULL.", F.col(column).isNull())
+    return Rule(f"{column}_not_null", f"{column} is not null", F.col(column).isNull())
+
+
+def _compared(name: str, column: str, condition: str) -> Rule:
+    """A rule that every value of ``column`` meets ``condition``; NULLs pass."""
+    text = f"{column} {condition}"
+    return Rule(name, text, ~F.expr(text))
 
 
 def trip_distance_positive() -> Rule:
-    return Rule("trip_distance_positive", "Trip distance must be greater than 0.",
-                F.col("trip_distance") <= 0)
+    return _compared("trip_distance_positive", "trip_distance", "> 0")
 
 
 def fare_amount_non_negative() -> Rule:
-    return Rule("fare_amount_non_negative", "Fare amount must be 0 or more.",
-                F.col("fare_amount") < 0)
+    return _compared("fare_amount_non_negative", "fare_amount", ">= 0")
 
 
 def total_amount_non_negative() -> Rule:
-    return Rule("total_amount_non_negative", "Total amount must be 0 or more.",
-                F.col("total_amount") < 0)
+    return _compared("total_amount_non_negative", "total_amount", ">= 0")
 
 
 def duration_positive() -> Rule:
-    return Rule("duration_positive", "Trip duration must be greater than 0 minutes.",
-                F.col("trip_duration_minutes") <= 0)
+    return _compared("duration_positive", "trip_duration_minutes", "> 0")
 
 
 def duration_reasonable() -> Rule:
-    return Rule("duration_reasonable", "Trip duration must be at most 24 hours.",
-                F.col("trip_duration_minutes") > 24 * 60)
+    return _compared("duration_reasonable", "trip_duration_minutes", f"<= {24 * 60}")
 
 
 def no_future_pickup_dates(as_of: dt.date | None = None) -> Rule:
     limit = F.lit(as_of) if as_of is not None else F.current_date()
-    return Rule("no_future_pickup_dates", "Pickup date must not be after the as-of date.",
+    return Rule("no_future_pickup_dates", "pickup_date <= as-of date",
                 F.col("pickup_date") > limit)
 
 
@@ -81,7 +82,7 @@ def expected_year_month(year: str = "year", month: str = "month") -> Rule:
     ts = F.col("pickup_datetime")
     return Rule(
         "expected_year_month",
-        "Every row's pickup must fall in the year and month of its period.",
+        "pickup year and month = those of the period",
         (F.year(ts) != F.col(year)) | (F.month(ts) != F.col(month)),
     )
 

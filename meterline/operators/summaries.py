@@ -10,12 +10,13 @@ Money and distance are summed as exact integer cents (see
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.money import exact_mean, exact_sum, half_up_ratio, sum_parts
-from meterline.functions.trips import PERIOD, STANDARD_COLUMNS
+from meterline.functions.trips import PERIOD, STANDARD_COLUMNS, TRIP_KEY, ZONE_NAME_FIELDS
 
 # Measures of the gold tables: (output name, kind, input column).
 MEASURES: tuple[tuple[str, str, str], ...] = (
@@ -29,13 +30,18 @@ MEASURES: tuple[tuple[str, str, str], ...] = (
 MEASURE_NAMES: tuple[str, ...] = ("total_trips",) + tuple(m for m, _, _ in MEASURES)
 
 
-def measure_parts(measures: Sequence[str]) -> tuple[list[Column], list[Column]]:
-    """Aggregate expressions and the final projection for the named measures."""
+def measure_parts(measures: Sequence[str], combine: bool = False) -> tuple[list[Column], list[Column]]:
+    """Aggregate expressions and the final projection for the named measures.
+    With ``combine``, the input rows hold such aggregates already (``trip_parts``)."""
     wanted = [m for m in MEASURES if m[0] in measures]
     inputs = sorted({column for _, _, column in wanted})
-    aggs = [F.count(F.lit(1)).alias("total_trips")]
-    for column in inputs:
-        aggs.extend(sum_parts(column, column))
+    if combine:
+        names = ["total_trips", *(f"{column}__{part}" for column in inputs for part in ("sum", "n"))]
+        aggs = [F.sum(name).alias(name) for name in names]
+    else:
+        aggs = [F.count(F.lit(1)).alias("total_trips")]
+        for column in inputs:
+            aggs.extend(sum_parts(column, column))
     finals = [F.col("total_trips").cast("bigint").alias("total_trips")]
     for name, kind, column in wanted:
         expr = exact_sum(column) if kind == "sum" else exact_mean(column)
@@ -44,25 +50,34 @@ def measure_parts(measures: Sequence[str]) -> tuple[list[Column], list[Column]]:
 
 
 def summarize(
-    df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str] = MEASURE_NAMES
+    df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str] = MEASURE_NAMES, combine: bool = False
 ) -> DataFrame:
-    """Trips and exact rounded measures per group of ``keys``."""
-    aggs, finals = measure_parts(measures)
+    """Trips and exact rounded measures per group of ``keys``, from trips or,
+    with ``combine``, from the rows of ``trip_parts``."""
+    aggs, finals = measure_parts(measures, combine)
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     grouped = df.groupBy(*key_cols).agg(*aggs)
     return grouped.select(*grouped.columns[: len(key_cols)], *finals)
 
 
-def daily_trip_summary(silver: DataFrame) -> DataFrame:
+def trip_parts(silver: DataFrame) -> DataFrame:
+    """Trip counts and exact sums per pickup day and pickup zone names: the
+    finest groups that the three gold tables share. Sums of whole cents add up
+    without rounding, so a table built from these equals one built from trips."""
+    names = [f"pickup_{field}" for field in ZONE_NAME_FIELDS]
+    return silver.groupBy(*PERIOD, "pickup_date", *names).agg(*measure_parts(MEASURE_NAMES)[0])
+
+
+def daily_trip_summary(silver: DataFrame, combine: bool = False) -> DataFrame:
     """One row per pickup day with trips, with its period and all measures."""
-    return summarize(silver, [*PERIOD, "pickup_date"])
+    return summarize(silver, [*PERIOD, "pickup_date"], combine=combine)
 
 
-def monthly_revenue_summary(silver: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+def monthly_revenue_summary(silver: DataFrame, periods: DataFrame | None = None, combine: bool = False) -> DataFrame:
     """One row per period. With ``periods`` (columns pickup_year,
     pickup_month), a period without trips still gets a row: 0 trips and NULL
     measures."""
-    summary = summarize(silver, list(PERIOD))
+    summary = summarize(silver, list(PERIOD), combine=combine)
     if periods is None:
         return summary
     joined = periods.select(*PERIOD).join(summary, on=list(PERIOD), how="left")
@@ -72,11 +87,11 @@ def monthly_revenue_summary(silver: DataFrame, periods: DataFrame | None = None)
 ZONE_MEASURES = tuple(m for m in MEASURE_NAMES if m != "total_trip_distance")
 
 
-def zone_trip_summary(silver: DataFrame, role: str = "pickup") -> DataFrame:
+def zone_trip_summary(silver: DataFrame, role: str = "pickup", combine: bool = False) -> DataFrame:
     """Trips and means per period and zone names of one role. Groups by the
     names, so ids sharing all names merge and unknown ids form one NULL group."""
     names = [f"{role}_borough", f"{role}_zone", f"{role}_service_zone"]
-    return summarize(silver, [*PERIOD, *names], ZONE_MEASURES)
+    return summarize(silver, [*PERIOD, *names], ZONE_MEASURES, combine)
 
 
 def borough_monthly_revenue(silver: DataFrame) -> DataFrame:
@@ -113,6 +128,21 @@ def partition_row_counts(
     return out
 
 
+def layer_counts(derived: DataFrame, clean: Column, in_month: Column, year: str = "file_year", month: str = "file_month") -> DataFrame:
+    """Per landing file period (``year``, ``month``), its landing, bronze and silver rows, from one read.
+
+    Bronze keeps the rows of the file's own month (``in_month``), silver one row
+    for each trip key among those that are ``clean``. Rows are first combined by
+    period and key, with an empty key for the rest, then counted by period."""
+    ok, own = (F.coalesce(rule, F.lit(False)) for rule in (clean, in_month))
+    key = F.when(ok, F.struct(*TRIP_KEY)).alias("key")
+    rows = derived.select(F.col(year).alias("year"), F.col(month).alias("month"), key, own.alias("own"))
+    trips = rows.groupBy("year", "month", "key").agg(F.count(F.lit(1)).alias("n"), F.count_if("own").alias("own"))
+    return trips.groupBy("year", "month").agg(
+        F.sum("n").alias("landing"), F.sum("own").alias("bronze"), F.count("key").alias("silver")
+    )
+
+
 def null_profile(
     df: DataFrame, columns: Sequence[str] = STANDARD_COLUMNS, year: str = "file_year", month: str = "file_month"
 ) -> DataFrame:
@@ -135,19 +165,12 @@ def null_profile(
     )
 
 
-def reconcile_row_counts(bronze_counts: DataFrame, silver_counts: DataFrame) -> DataFrame:
-    """Bronze rows against silver rows per period (columns year, month,
-    row_count each); rejected rows include collapsed copies."""
-    b = bronze_counts.select("year", "month", F.col("row_count").alias("bronze_rows"))
-    s = silver_counts.select("year", "month", F.col("row_count").alias("silver_rows"))
-    return b.join(s, ["year", "month"], "full").select(
-        "year",
-        "month",
-        F.coalesce("bronze_rows", F.lit(0)).cast("bigint").alias("bronze_rows"),
-        F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_rows"),
-        (F.coalesce("bronze_rows", F.lit(0)) - F.coalesce("silver_rows", F.lit(0)))
-        .cast("bigint")
-        .alias("rejected_rows"),
+def reconcile_row_counts(counts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Bronze rows against silver rows for each of ``periods``, from
+    ``layer_counts``; rejected rows include collapsed copies."""
+    bronze, silver = (F.coalesce(layer, F.lit(0)).cast("bigint") for layer in ("bronze", "silver"))
+    return periods.select("year", "month").join(counts, ["year", "month"], "left").select(
+        "year", "month", bronze.alias("bronze_rows"), silver.alias("silver_rows"), (bronze - silver).alias("rejected_rows")
     )
 
 
@@ -240,3 +263,20 @@ def payment_mix_monthly(silver: DataFrame) -> DataFrame:
         exact_sum("rev").alias("total_revenue"),
         exact_mean("tip").alias("avg_tip_amount"),
     )
+
+
+def revenue_cube(silver: DataFrame) -> DataFrame:
+    """Trips and revenue for every subset of month, pickup borough and payment
+    type, from all three down to the grand total.
+
+    Trips are combined by all three first; the grouping sets are built from these
+    few rows. A dimension outside a grouping is NULL and flagged, so a NULL without
+    the flag is a group of its own. Means are over trips, not over subtotals."""
+    measures = ("total_revenue", "avg_total_amount", "avg_trip_duration_minutes")
+    parts = silver.groupBy(*PERIOD, "pickup_borough", "payment_type").agg(*measure_parts(measures)[0])
+    dimensions = {"months": list(PERIOD), "boroughs": ["pickup_borough"], "payment_types": ["payment_type"]}
+    columns = [c for names in dimensions.values() for c in names]
+    subsets = [[c for names in chosen for c in names] for k in range(4) for chosen in combinations(dimensions.values(), k)]
+    aggs, finals = measure_parts(measures, combine=True)
+    flags = [F.grouping(names[0]).cast("boolean").alias(f"all_{flag}") for flag, names in dimensions.items()]
+    return parts.groupingSets(subsets, *columns).agg(*aggs, *flags).select(*columns, *[f"all_{flag}" for flag in dimensions], *finals)

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from meterline.functions.trips import LINEAGE_COLUMNS, PERIOD
 from meterline.operators import quality, summaries
-from meterline.operators.cleaning import keep_in_period
-from meterline.operators.projections import MissingColumnError, add_lineage, require_columns, standardize
+from meterline.operators.cleaning import keep_in_period, without_trips
+from meterline.operators.projections import MissingColumnError, add_lineage, add_processed_timestamp, require_columns, standardize
 from meterline.operators.zones import checked_lookup
 from meterline.plans.trip_plan import RunStamp, silver_from_typed
+from meterline.session import run_folder
 from meterline.sources.landing import (
     LandingFile,
     Period,
@@ -40,6 +41,7 @@ from meterline.sources.landing import (
     union_groups,
 )
 from meterline.sources.partitions import (
+    TARGET_FILE_BYTES,
     compact_partitions,
     files_per_period,
     input_bytes,
@@ -145,10 +147,11 @@ def bronze_ingestion(
     stamp: RunStamp | None = None,
     max_files: int | None = None,
     raise_on_failure: bool = True,
+    file_bytes: int = TARGET_FILE_BYTES,
 ) -> StageResult:
     """Landing files to bronze, partitioned by pickup period.
 
-    Each period is written as about one file per 512 MB of its landing
+    Each period is written as about one file per ``file_bytes`` of its landing
     data, at most ``max_files`` (None: no cap).
 
     Keeps only rows whose pickup lies in the file's month, in the file's own
@@ -174,7 +177,7 @@ def bronze_ingestion(
             rows = add_lineage(group.scan(periods), stamp.batch_id, stamp.now, F.col("source_path")).drop("source_path")
             kept = keep_in_period(rows, ts, "file_year", "file_month")
             out = kept.withColumnsRenamed({"file_year": PERIOD[0], "file_month": PERIOD[1]})
-            buckets = files_per_period({p: sizes.get(p, 0) for p in periods}, max_files)
+            buckets = files_per_period({p: sizes.get(p, 0) for p in periods}, max_files, file_bytes)
             overwrite_partitions(compact_partitions(out, buckets), bronze_root)
             return written_counts(spark, bronze_root, periods, "batch_id", stamp.batch_id)
 
@@ -206,17 +209,18 @@ def silver_transformation(
     stamp: RunStamp | None = None,
     max_files: int | None = None,
     raise_on_failure: bool = True,
+    file_bytes: int = TARGET_FILE_BYTES,
 ) -> StageResult:
     """Bronze periods to silver: typed, cleaned, deduplicated, zone-enriched.
 
-    Files per period follow the period's bronze size (about 512 MB each), at
-    most ``max_files`` (None: no cap).
+    Files per period follow the period's bronze size (about one for each
+    ``file_bytes``), at most ``max_files`` (None: no cap).
 
     Each processed period is replaced whole; a period whose rows are all
     rejected is written empty. Bronze groups of different layouts are typed
     separately and combined after typing."""
     stamp = stamp or RunStamp()
-    periods = [(int(y), int(m)) for y, m in periods]
+    periods = list(dict.fromkeys((int(y), int(m)) for y, m in periods))
     zones, broadcastable = checked_lookup(zones)
     read = read_partitions(spark, bronze_root, periods)
     failures: dict[Period, str] = {p: "no bronze data: " + e for p, e in read.failures.items()}
@@ -241,7 +245,7 @@ def silver_transformation(
             typed = typed.unionByName(frame)
         silver = silver_from_typed(typed, zones, stamp, broadcastable=broadcastable)
         sizes = input_bytes(spark, {p: period_path(bronze_root, p) for p in chosen})
-        buckets = files_per_period(sizes, max_files)
+        buckets = files_per_period(sizes, max_files, file_bytes)
         overwrite_partitions(compact_partitions(silver, buckets, ("pickup_datetime", "dropoff_datetime")), silver_root)
         b = _input_counts(typed, chosen)
         s = written_counts(spark, silver_root, chosen, "silver_processed_timestamp", stamp.now)
@@ -325,15 +329,15 @@ def data_quality_checks(
 # ---------------------------------------------------------------- gold
 
 
-def _gold_frames(silver: DataFrame, readable: DataFrame, stamp: RunStamp) -> dict[str, DataFrame]:
-    periods = readable.select(F.col("year").alias(PERIOD[0]), F.col("month").alias(PERIOD[1]))
+def _gold_frames(parts: DataFrame, periods: Sequence[Period], stamp: RunStamp) -> dict[str, DataFrame]:
+    """The three tables, rolled up from the shared groups of ``trip_parts``."""
+    readable = parts.sparkSession.createDataFrame(list(periods), f"{PERIOD[0]} int, {PERIOD[1]} int")
     frames = {
-        "daily_trip_summary": summaries.daily_trip_summary(silver),
-        "monthly_revenue_summary": summaries.monthly_revenue_summary(silver, periods),
-        "zone_trip_summary": summaries.zone_trip_summary(silver, "pickup"),
+        "daily_trip_summary": summaries.daily_trip_summary(parts, combine=True),
+        "monthly_revenue_summary": summaries.monthly_revenue_summary(parts, readable, combine=True),
+        "zone_trip_summary": summaries.zone_trip_summary(parts, "pickup", combine=True),
     }
-    stamp_col = F.lit(stamp.now).cast("timestamp")
-    return {name: f.withColumn("gold_processed_timestamp", stamp_col) for name, f in frames.items()}
+    return {name: add_processed_timestamp(f, "gold", stamp.now) for name, f in frames.items()}
 
 
 def gold_processing_log(result: StageResult, gold_root: str, now: dt.datetime, spark: SparkSession) -> DataFrame:
@@ -362,39 +366,52 @@ def gold_analytics(
     log_root: str,
     stamp: RunStamp | None = None,
     raise_on_failure: bool = True,
+    tables: Sequence[str] = GOLD_TABLES,
+    cancelled: DataFrame | None = None,
 ) -> StageResult:
-    """Silver periods to the daily, monthly and zone summary tables, one file
-    per period each, built independently; saves the processing log and raises
-    at the end if any period of any table failed."""
+    """Silver periods to the daily, monthly and zone summary tables (or those in
+    ``tables``), one file per period each; saves the processing log and raises
+    at the end if any period of any table failed. Trips whose key is among
+    ``cancelled`` are left out.
+
+    Trips are read once: their sums per day and zone, a table whose size does not
+    grow with the trips, are stored in the shared work folder and feed all three."""
     stamp = stamp or RunStamp()
     periods = list(dict.fromkeys((int(y), int(m)) for y, m in periods))  # a period listed twice is published once
     read = read_partitions(spark, silver_root, periods, uniform=True)
-    silver = union_groups(read)
-    readable = spark.createDataFrame(read.periods, "year int, month int")
     result = StageResult("gold", GOLD_MANIFEST)
-    frames = _gold_frames(silver, readable, stamp) if silver is not None else {}
-    tasks = []
-    for table in GOLD_TABLES:
-        if not frames:
-            continue
 
-        def attempt(chosen: Sequence[Period], frame: DataFrame = frames[table],
-                    target: str = f"{gold_root.rstrip('/')}/{table}"):
-            out = _only(frame, chosen, *PERIOD)
-            overwrite_partitions(compact_partitions(out, 1), target)
-            counts = written_counts(spark, target, chosen, "gold_processed_timestamp", stamp.now)
-            emptied = [p for p, n in counts.items() if n == 0]
-            if emptied:
-                write_empty_periods(spark, frame, target, emptied)
-            return counts
-
-        tasks.append((read.periods, attempt))
+    def combine(chosen: Sequence[Period]) -> dict[Period, str]:
+        path = run_folder(spark, "gold-parts")
+        silver = union_groups(read, chosen)
+        if cancelled is not None:
+            silver = without_trips(silver, cancelled)
+        summaries.trip_parts(silver).write.mode("overwrite").parquet(path)
+        return dict.fromkeys(chosen, path)
+
+    stored, unreadable = _isolated(read.periods, combine)
+    tasks = []
+    if stored:
+        parts = spark.read.parquet(*sorted(set(stored.values())))
+        frames = _gold_frames(parts, sorted(stored), stamp)
+        for table in tables:
+            def attempt(chosen: Sequence[Period], frame: DataFrame = frames[table],
+                        target: str = f"{gold_root.rstrip('/')}/{table}"):
+                out = _only(frame, chosen, *PERIOD)
+                overwrite_partitions(compact_partitions(out, 1), target)
+                counts = written_counts(spark, target, chosen, "gold_processed_timestamp", stamp.now)
+                emptied = [p for p, n in counts.items() if n == 0]
+                if emptied:
+                    write_empty_periods(spark, frame, target, emptied)
+                return counts
+
+            tasks.append((sorted(stored), attempt))
     # The three tables are independent; their jobs run concurrently.
-    outcomes = dict(zip(GOLD_TABLES, _concurrently(tasks))) if frames else {}
-    for table in GOLD_TABLES:
+    outcomes = dict(zip(tables, _concurrently(tasks)))
+    for table in tables:
         counts, table_failures = outcomes.get(table, ({}, {}))
         for p in periods:
-            error = read.failures.get(p) or table_failures.get(p)
+            error = read.failures.get(p) or unreadable.get(p) or table_failures.get(p)
             if error is not None:
                 error = error if p in table_failures else f"no silver data: {error}"
                 result.rows.append((table, p[0], p[1], "FAILED", None, error))
@@ -420,6 +437,7 @@ class PipelineConfig:
     gold_root: str
     as_of: dt.date | None = None
     max_files: int | None = None
+    file_bytes: int = TARGET_FILE_BYTES
 
     @property
     def periods(self) -> list[Period]:
@@ -431,9 +449,10 @@ def run_pipeline(spark: SparkSession, config: PipelineConfig, zones: DataFrame,
     stops the run, so a failed quality gate leaves gold unwritten."""
     stamp = stamp or RunStamp()
     out = {}
-    out["bronze"] = bronze_ingestion(spark, config.landing, config.bronze_root, stamp, config.max_files)
+    out["bronze"] = bronze_ingestion(spark, config.landing, config.bronze_root, stamp, config.max_files, file_bytes=config.file_bytes)
     out["silver"] = silver_transformation(
-        spark, config.periods, config.bronze_root, config.silver_root, zones, stamp, config.max_files
+        spark, config.periods, config.bronze_root, config.silver_root, zones, stamp, config.max_files,
+        file_bytes=config.file_bytes,
     )
     out["quality"] = data_quality_checks(
         spark, config.periods, config.silver_root, config.quality_root, stamp, config.as_of

@@ -2,29 +2,29 @@
 
 ``root`` is the folder holding the delivered tables (``landing_trips``,
 ``landing_trips_legacy``, ``landing_redeliveries``, ``taxi_zones``,
-``landing_periods``, one Parquet dataset each). Every function returns a lazy
-DataFrame; nothing is collected. Reports that must save files (a quarantine
-table, a validation report) write under the session's shared checkpoint
-folder.
+``landing_periods``, one Parquet dataset each). Trips are never collected. Most
+reports are lazy; those that join the zone lookup check it first, and those that
+save files (a quarantine table, a validation report) write them under the
+session's shared checkpoint folder when they are called.
 """
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.trips import (
     CLEAN_COLUMNS,
-    pickup_period,
     FILE_PERIOD,
     STANDARD_COLUMNS,
     TRIP_KEY,
 )
-from meterline.operators import cleaning, demand, profiles, quality, summaries, zones
+from meterline.operators import cleaning, demand, fare_store, profiles, quality, routes, summaries, zones
 from meterline.operators.projections import add_calendar_columns, add_duration, derive_trip_columns
-from meterline.plans import config
+from meterline.plans import config, corrections
 from meterline.plans.trip_plan import (
     RunStamp,
     cleaned,
@@ -36,6 +36,7 @@ from meterline.plans.trip_plan import (
     typed_landing,
 )
 from meterline.session import run_folder
+from meterline.sources.partitions import compact_partitions, overwrite_partitions
 from meterline.sources.reports import write_json_report
 from meterline.sources.tables import (
     expected_periods,
@@ -49,6 +50,19 @@ def _published(spark: SparkSession) -> DataFrame:
     return period_range(spark, config.PUBLISHED_FIRST, config.PUBLISHED_LAST)
 
 
+def published_days() -> tuple[dt.date, dt.date]:
+    """The first and the last published day."""
+    year, month = config.PUBLISHED_LAST
+    return dt.date(*config.PUBLISHED_FIRST, 1), dt.date(year, month, calendar.monthrange(year, month)[1])
+
+
+def published_rule() -> Column:
+    """Whether a silver trip lies in the published periods."""
+    at = F.col("pickup_year") * 12 + F.col("pickup_month")
+    first, last = (year * 12 + month for year, month in (config.PUBLISHED_FIRST, config.PUBLISHED_LAST))
+    return at.between(first, last)
+
+
 def with_silver_period(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.col("pickup_year")).withColumn("month", F.col("pickup_month"))
 
@@ -255,9 +269,9 @@ def borough_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_consistency_check(spark: SparkSession, root: str) -> DataFrame:
-    """Summed trips of each gold table against the silver row count. One plan:
-    the silver shuffle is shared by the four branches."""
-    silver = trip_keys(spark, root)
+    """Summed trips of each gold table against the silver row count, over the
+    published periods. One plan: the silver shuffle is shared by the four branches."""
+    silver = trip_keys(spark, root).where(published_rule())
     silver_rows = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
     tables = {
         "daily_trip_summary": summaries.daily_trip_summary(silver),
@@ -307,30 +321,22 @@ def _landing_periods(spark: SparkSession, root: str) -> DataFrame:
     return expected_periods(spark, root)
 
 
+def _layer_counts(spark: SparkSession, root: str) -> DataFrame:
+    rows = derive_trip_columns(typed_landing(spark, root))
+    return summaries.layer_counts(rows, cleaning.clean_rule(), cleaning.keep_in_period_rule())
+
+
 def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per expected period in the landing, bronze and silver layers."""
-    periods = _landing_periods(spark, root)
-    typed = typed_landing(spark, root)
-    landing = summaries.partition_row_counts(typed, periods, "file_year", "file_month", "landing")
-    bronze = summaries.partition_row_counts(
-        cleaning.keep_in_period(typed), periods, "file_year", "file_month", "bronze"
-    )
-    silver = summaries.partition_row_counts(
-        cleaned(typed).select(*TRIP_KEY).distinct().select(*pickup_period()), periods,
-        "pickup_year", "pickup_month", "silver",
-    )
-    return landing.unionByName(bronze).unionByName(silver)
+    counts = _landing_periods(spark, root).select("year", "month").join(_layer_counts(spark, root), ["year", "month"], "left")
+    layers = [F.struct(F.lit(name).alias("layer"), F.coalesce(name, F.lit(0)).cast("bigint").alias("row_count"))
+              for name in ("landing", "bronze", "silver")]
+    return counts.select("year", "month", F.inline(F.array(*layers))).select("layer", "year", "month", "row_count")
 
 
 def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bronze against silver rows per published period."""
-    periods = _published(spark)
-    typed = typed_landing(spark, root)
-    bronze = summaries.partition_row_counts(cleaning.keep_in_period(typed), periods, "file_year", "file_month")
-    silver = summaries.partition_row_counts(
-        cleaned(typed).select(*TRIP_KEY).distinct().select(*pickup_period()), periods, "pickup_year", "pickup_month"
-    )
-    return summaries.reconcile_row_counts(bronze, silver)
+    return summaries.reconcile_row_counts(_layer_counts(spark, root), _published(spark))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -361,8 +367,8 @@ def rejected_trip_reasons(spark: SparkSession, root: str, quarantine_root: str |
     fails, written to a quarantine table partitioned by file period; returns
     the counts per period and reason, read back from that table."""
     target = quarantine_root or run_folder(spark, "quarantine")
-    rejected = profiles.rejected_rows(derive_trip_columns(typed_landing(spark, root)))
-    rejected.write.mode("overwrite").partitionBy(*FILE_PERIOD).parquet(target)
+    rejected = profiles.rejected_rows(derive_trip_columns(typed_landing(spark, root, RunStamp())))
+    overwrite_partitions(compact_partitions(rejected, None, period=FILE_PERIOD), target, FILE_PERIOD)
     return profiles.reason_counts(spark.read.parquet(target))
 
 
@@ -504,7 +510,7 @@ def charge_gap_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_zone_demand(spark: SparkSession, root: str) -> DataFrame:
     """Typical demand of the published years per pickup zone, weekday and hour."""
-    first, last = dt.date(*config.PUBLISHED_FIRST, 1), dt.date(*config.PUBLISHED_LAST, 31)
+    first, last = published_days()
     trips = trip_key_rows(spark, root).where(F.col("pickup_date").between(first, last))
     return demand.weekly_zone_demand(trips, read_table(spark, root, "taxi_zones"), first, last)
 
@@ -512,3 +518,50 @@ def weekly_zone_demand(spark: SparkSession, root: str) -> DataFrame:
 def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     """The largest number of trips under way at once, per date."""
     return demand.peak_trips_under_way(trip_key_rows(spark, root))
+
+
+# ---------------------------------------------------------------- routes and cubes
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """All totals and subtotals by month, pickup borough and payment type."""
+    return summaries.revenue_cube(build_silver(spark, root))
+
+
+def route_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per published month, routes gained and lost since the month before and their trips."""
+    return routes.route_turnover(trip_key_rows(spark, root), _published(spark))
+
+
+def route_fare_outliers(spark: SparkSession, root: str, outlier_root: str | None = None) -> DataFrame:
+    """What each route usually costs, and how many of its trips cost far more or
+    less; these trips are written to a table with their route's median fare."""
+    trips = trip_key_rows(spark, root)
+    target = run_folder(spark, "route-fares")
+    routes.route_fares(trips).write.mode("overwrite").parquet(target)
+    usual = spark.read.parquet(target)
+    routes.fare_outliers(trips, usual).write.mode("overwrite").parquet(outlier_root or run_folder(spark, "fare-outliers"))
+    return usual
+
+
+def zone_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Per published month, where cabs end up if they keep following demand."""
+    return routes.zone_importance(trip_key_rows(spark, root), read_table(spark, root, "taxi_zones"), _published(spark))
+
+
+def fare_quantile_store(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Daily fare summaries, stored, and the percentiles of every 30 days that they give."""
+    target = store_root or run_folder(spark, "daily-fares")
+    fare_store.store_daily_fares(trip_key_rows(spark, root), target)
+    first, last = published_days()
+    return fare_store.rolling_fares(spark.read.parquet(target), first, last)
+
+
+def quarantine_reprocess(spark: SparkSession, root: str, accepted_root: str | None = None) -> DataFrame:
+    """What the quarantined rows would become if trips of no distance were valid;
+    rows that would pass are written as silver rows to a table of their own."""
+    quarantine = run_folder(spark, "quarantine")
+    rejected_trip_reasons(spark, root, quarantine)
+    return corrections.reprocess_quarantine(
+        spark, quarantine, trip_key_rows(spark, root), accepted_root or run_folder(spark, "accepted-trips"),
+        read_table(spark, root, "taxi_zones"), F.col("trip_distance") >= 0)

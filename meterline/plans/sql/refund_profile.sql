@@ -4,10 +4,12 @@
     coalesce(fare_amount < 0 AND total_amount < 0
       AND coalesce(fare_amount <= 0, true) AND coalesce(extra <= 0, true) AND coalesce(mta_tax <= 0, true)
       AND coalesce(tip_amount <= 0, true) AND coalesce(tolls_amount <= 0, true)
-      AND coalesce(improvement_surcharge <= 0, true) AND coalesce(total_amount <= 0, true), false) AS refund,
+      AND coalesce(improvement_surcharge <= 0, true) AND coalesce(total_amount <= 0, true)
+      AND coalesce(congestion_surcharge <= 0, true) AND coalesce(airport_fee <= 0, true), false) AS refund,
     coalesce(fare_amount < 0, false) OR coalesce(extra < 0, false) OR coalesce(mta_tax < 0, false)
       OR coalesce(tip_amount < 0, false) OR coalesce(tolls_amount < 0, false)
-      OR coalesce(improvement_surcharge < 0, false) OR coalesce(total_amount < 0, false) AS some_negative
+      OR coalesce(improvement_surcharge < 0, false) OR coalesce(total_amount < 0, false)
+      OR coalesce(congestion_surcharge < 0, false) OR coalesce(airport_fee < 0, false) AS some_negative
   FROM typed
 )
 SELECT year, month, count(*)::BIGINT AS rows, count(*) FILTER (WHERE refund)::BIGINT AS refund_rows,

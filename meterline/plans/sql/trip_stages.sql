@@ -89,22 +89,22 @@ WITH raw AS (
 )
 , rule_text(rule_order, rule_name, description) AS (
   VALUES
-    (0, 'row_count_positive', 'A period must contain at least one row.'),
-    (1, 'pickup_datetime_not_null', 'pickup_datetime must not be NULL.'),
-    (2, 'dropoff_datetime_not_null', 'dropoff_datetime must not be NULL.'),
-    (3, 'pickup_date_not_null', 'pickup_date must not be NULL.'),
-    (4, 'trip_distance_not_null', 'trip_distance must not be NULL.'),
-    (5, 'fare_amount_not_null', 'fare_amount must not be NULL.'),
-    (6, 'total_amount_not_null', 'total_amount must not be NULL.'),
-    (7, 'pickup_location_id_not_null', 'pickup_location_id must not be NULL.'),
-    (8, 'dropoff_location_id_not_null', 'dropoff_location_id must not be NULL.'),
-    (9, 'trip_distance_positive', 'Trip distance must be greater than 0.'),
-    (10, 'fare_amount_non_negative', 'Fare amount must be 0 or more.'),
-    (11, 'total_amount_non_negative', 'Total amount must be 0 or more.'),
-    (12, 'duration_positive', 'Trip duration must be greater than 0 minutes.'),
-    (13, 'duration_reasonable', 'Trip duration must be at most 24 hours.'),
-    (14, 'no_future_pickup_dates', 'Pickup date must not be after the as-of date.'),
-    (15, 'expected_year_month', 'Every row''s pickup must fall in the year and month of its period.')
+    (0, 'row_count_positive', 'row count > 0'),
+    (1, 'pickup_datetime_not_null', 'pickup_datetime is not null'),
+    (2, 'dropoff_datetime_not_null', 'dropoff_datetime is not null'),
+    (3, 'pickup_date_not_null', 'pickup_date is not null'),
+    (4, 'trip_distance_not_null', 'trip_distance is not null'),
+    (5, 'fare_amount_not_null', 'fare_amount is not null'),
+    (6, 'total_amount_not_null', 'total_amount is not null'),
+    (7, 'pickup_location_id_not_null', 'pickup_location_id is not null'),
+    (8, 'dropoff_location_id_not_null', 'dropoff_location_id is not null'),
+    (9, 'trip_distance_positive', 'trip_distance > 0'),
+    (10, 'fare_amount_non_negative', 'fare_amount >= 0'),
+    (11, 'total_amount_non_negative', 'total_amount >= 0'),
+    (12, 'duration_positive', 'trip_duration_minutes > 0'),
+    (13, 'duration_reasonable', 'trip_duration_minutes <= 1440'),
+    (14, 'no_future_pickup_dates', 'pickup_date <= as-of date'),
+    (15, 'expected_year_month', 'pickup year and month = those of the period')
 ), landing_rows AS (
   SELECT file_year AS year, file_month AS month, * FROM derived
 ), landing_expected AS (

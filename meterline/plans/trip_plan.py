@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from meterline.operators.projections import (
     standardize,
 )
 from meterline.operators.zones import checked_lookup, enrich
+from meterline.sources.landing import LandingFile, read_landing
 from meterline.sources.tables import landing_tables, read_table
 
 
@@ -70,6 +72,16 @@ def typed_landing(
     return out
 
 
+def typed_files(spark: SparkSession, files: Iterable[LandingFile], stamp: RunStamp) -> DataFrame | None:
+    """Typed rows of landing files with their period and lineage, whatever their layouts; None if no file can be read."""
+    out = None
+    for group in read_landing(spark, list(files)).groups:
+        raw = add_lineage(group.frame, stamp.batch_id, stamp.now, F.col("source_path"))
+        part = typed_trips(raw, FILE_PERIOD + LINEAGE_COLUMNS)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def derived(typed: DataFrame) -> DataFrame:
     """Typed rows with calendar, period and duration columns."""
     return derive_trip_columns(typed)

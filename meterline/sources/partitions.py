@@ -9,6 +9,7 @@ empty file of the table's schema.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,49 @@ def overwrite_partitions(
     )
 
 
+# Folder inside a table for rows that will replace some of its periods, and the file that says they have.
+PENDING, APPLIED = "_pending", "_APPLIED"
+
+
+def replace_from_itself(df: DataFrame, root: str, period: Sequence[str] = PERIOD_COLUMNS) -> None:
+    """Replace the periods of ``df``, whose rows were computed from the same table.
+
+    A period is deleted before its new folder takes the place, so a stop between
+    the two would lose rows that exist nowhere else. The new rows are therefore
+    stored beside the table first; after a stop, ``finish_replacements`` puts
+    them in place."""
+    spark = df.sparkSession
+    pending = f"{root.rstrip('/')}/{PENDING}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*period).parquet(pending)
+    _apply(spark, pending, root, period)
+    path, fs = _file_system(spark, pending)
+    fs.delete(path, True)  # made by this call
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _apply(spark: SparkSession, pending: str, root: str, period: Sequence[str]) -> None:
+    overwrite_partitions(spark.read.parquet(pending), root, period)
+    path, fs = _file_system(spark, f"{pending}/{APPLIED}")
+    fs.create(path, True).close()
+
+
+def finish_replacements(spark: SparkSession, root: str, period: Sequence[str] = PERIOD_COLUMNS) -> int:
+    """Put rows in place that a stopped ``replace_from_itself`` had stored completely;
+    returns how many such calls it finished. To be called before the table is read for another change."""
+    pattern, fs = _file_system(spark, f"{root.rstrip('/')}/{PENDING}/*/_SUCCESS")
+    finished = 0
+    for status in sorted(fs.globStatus(pattern) or [], key=lambda s: s.getModificationTime()):
+        folder = status.getPath().getParent().toString()
+        if not fs.exists(_file_system(spark, f"{folder}/{APPLIED}")[0]):
+            _apply(spark, folder, root, period)
+            finished += 1
+    return finished
+
+
 def write_empty_periods(
     spark: SparkSession,
     schema_of: DataFrame,

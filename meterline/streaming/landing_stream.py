@@ -36,7 +36,14 @@ from meterline.operators.zones import checked_lookup
 from meterline.plans.trip_plan import RunStamp, enriched
 from meterline.session import use_utc
 from meterline.sources.landing import Period, existing_periods, period_path, read_partitions, union_groups
-from meterline.sources.partitions import compact_partitions, overwrite_partitions, write_empty_periods, written_counts
+from meterline.sources.partitions import (
+    compact_partitions,
+    finish_replacements,
+    overwrite_partitions,
+    replace_from_itself,
+    write_empty_periods,
+    written_counts,
+)
 
 # Period of a landing file from its name, e.g. trips_2024-03.parquet.
 FILE_PERIOD_PATTERN = r"(\d{4})-(\d{2})\.parquet$"
@@ -93,11 +100,13 @@ def _silver_rows(arrived: DataFrame, stamp: RunStamp) -> DataFrame:
     return clean_trips(derive_trip_columns(typed)).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS)
 
 
-def _publish(trips: DataFrame, zones: DataFrame, broadcastable: bool, silver_root: str) -> None:
+def _publish(
+    trips: DataFrame, zones: DataFrame, broadcastable: bool, silver_root: str, replace: Callable[[DataFrame, str], None] = overwrite_partitions
+) -> None:
     """Replace the periods of ``trips`` with their distinct trips, zone names joined on."""
     named = enriched(deduplicate(trips, TRIP_KEY), zones, broadcastable)
     silver = select_contract(add_processed_timestamp(named, "silver", dt.datetime.now(dt.timezone.utc)))
-    overwrite_partitions(compact_partitions(silver, None), silver_root)
+    replace(compact_partitions(silver, None), silver_root)
 
 
 def keep_silver_current(
@@ -113,13 +122,15 @@ def keep_silver_current(
     The trips of a batch join the stored trips of the same periods, copies are
     removed over both, and those periods are replaced. So a file may arrive at
     any time, however late, and a batch that is run again after a stop changes
-    nothing. The surviving copy is the one that the batch job keeps. ``refresh``
+    nothing. A stop while periods are being replaced loses no trip: the next batch
+    puts the merged rows in place. The surviving copy is the one that the batch job keeps. ``refresh``
     is called after each batch with the periods that changed."""
     stamp = stamp or RunStamp()
     lookup, broadcastable = checked_lookup(zones)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        finish_replacements(spark, silver_root)
         arrived = [(r[0], r[1]) for r in batch.select("file_year", "file_month").distinct().collect()]
         trips = _silver_rows(batch, stamp)
         stored = read_partitions(spark, silver_root, existing_periods(spark, silver_root) & set(arrived), uniform=True)
@@ -127,7 +138,7 @@ def keep_silver_current(
             raise RuntimeError(f"stored silver periods cannot be read: {stored.failures}")
         if stored.groups:
             trips = trips.unionByName(union_groups(stored).select(*trips.columns))
-        _publish(trips, lookup, broadcastable, silver_root)
+        _publish(trips, lookup, broadcastable, silver_root, replace_from_itself)
         if refresh:
             refresh(spark, arrived)
 

@@ -184,3 +184,38 @@ def test_unreadable_silver_month_is_reported(spark, landing):
     assert [(f.year, f.month) for f in report.runtime_failures] == [(2023, 12)]
     assert (report.months_validated, report.months_passed, report.overall_status) == (1, 1, "FAIL")
     assert [(s.year, s.month) for s in spark.read.parquet(f"{r['quality']}/silver_summary_table").collect()] == [(2024, 1)]
+
+
+def test_large_months_fill_several_files(spark, tmp_path, landing):
+    _, _, zones = landing
+    rows = [trip(dt.datetime(2024, 1, 1 + i % 28, i % 24, i % 60), pu=i) for i in range(400)]
+    files = [LandingFile(2024, 1, write_file(spark, rows, CURRENT, str(tmp_path / "big/trips_2024-01.parquet")))]
+    r = roots(str(tmp_path / "big"))
+    jobs.bronze_ingestion(spark, files, r["bronze"], max_files=4, file_bytes=1000)
+    jobs.silver_transformation(spark, [(2024, 1)], r["bronze"], r["silver"], zones, max_files=4, file_bytes=1000)
+    for layer in ("bronze", "silver"):
+        table = spark.read.parquet(r[layer])
+        assert 2 <= len(table.inputFiles()) <= 4 and table.count() == 400
+
+
+def test_gold_tables_share_one_read_of_trips(spark, landing, monkeypatch):
+    base, files, zones = landing
+    r = roots(base)
+    jobs.bronze_ingestion(spark, files[:2], r["bronze"])
+    jobs.silver_transformation(spark, [(2023, 12), (2024, 1)], r["bronze"], r["silver"], zones)
+    reads = []
+    parts = jobs.summaries.trip_parts
+    monkeypatch.setattr(jobs.summaries, "trip_parts", lambda silver: reads.append(silver) or parts(silver))
+    frames = jobs._gold_frames
+    plans = []
+
+    def kept(*args):
+        out = frames(*args)
+        plans.extend(f._jdf.queryExecution().optimizedPlan().toString() for f in out.values())
+        return out
+
+    monkeypatch.setattr(jobs, "_gold_frames", kept)
+    jobs.gold_analytics(spark, [(2023, 12), (2024, 1), (2024, 1)], r["silver"], r["gold"], r["logs"])
+    assert len(reads) == 1 and len(plans) == 3 and not any("pickup_datetime" in plan for plan in plans)
+    for table in jobs.GOLD_TABLES:
+        assert jobs.read_gold(spark, r["gold"], table).agg({"total_trips": "sum"}).first()[0] == 5
