@@ -11,10 +11,16 @@ bucket. At a similarity of 0.8 a pair misses every bucket with a chance of
 5 in 100,000, and less above.
 
 No bucket is compared pair by pair. Texts with equal sets become one class
-first. Each bucket then checks its members against one of them; linked members
-form groups, and only members outside a bucket's largest group are checked
-further, some at first and 16 times as many in each later round. The search
-ends when no two members of a bucket from different groups are unchecked.
+first. Each bucket then checks its members against one of them, and those outside
+its largest group against a few of their own; linked members form groups.
+
+What is left are members that are alike, but not alike enough: many edited copies
+of one text, say. For these, a set is described by its edits against a pivot, the
+first text of the bucket's largest group. Two sets differ exactly where their
+edits differ. So if one of two similar sets is not similar to the pivot, they share
+so many edits that one of about half the edits of either is common to both. An
+equi-join on these edits finds all such pairs. Edits are mostly a text's own, so it
+finds few others, and no pair of a bucket is lost.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case. A text with fewer words than a shingle has is one shingle. Null texts and
@@ -28,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.shared import mixed, stored
@@ -37,8 +43,8 @@ PERMUTATIONS, BANDS, ROWS = 64, 25, 5
 #: Of the 128 kept values, one byte each tells apart pairs that cannot be similar
 #: enough: at a similarity of 0.8 fewer than 77 agree once in 10 ** 8 pairs.
 LEAST_EQUAL = 77
-#: Members of a bucket outside its largest group that are checked against the others in the first round.
-FIRST_CHECKED = 64
+#: Members outside a bucket's largest group that all others outside it are checked against.
+CENTERS = 8
 #: Ids up to which a list is sent to every task.
 SMALL = 1_000_000
 
@@ -127,6 +133,28 @@ def _sets(text: str, size: int) -> Column:
     return sets(text)
 
 
+def _edits(text: str, pivot: str, percent: int) -> Column:
+    """How a set differs from its bucket's pivot: whether both are similar (``near``),
+    the shingles that only one of them has (``edits``, the set's own first), and how
+    many of these are ``needed`` to meet every similar set that is not near the pivot."""
+    @F.arrow_udf("struct<near:boolean,needed:int,edits:array<bigint>>")
+    def compare(sets: pa.Array, pivots: pa.Array) -> pa.Array:
+        near, needed, edits = [], [], []
+        for x, p in zip(sets, pivots):
+            x, p = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, p))
+            own = x[~np.isin(x, p, assume_unique=True)]
+            lacking = p[~np.isin(p, x, assume_unique=True)]
+            common, differing = len(x) - len(own), len(own) + len(lacking)
+            near.append(100 * common >= percent * (common + differing))
+            needed.append(max(differing - ((100 + percent) * differing + (100 - percent) * (len(p) - len(x))) // (2 * (100 + percent)), 0))
+            edits.append(np.concatenate((own, lacking)).view(np.int64))
+        offsets = np.concatenate(([0], np.cumsum([len(e) for e in edits]))).astype(np.int32)
+        flat = pa.array(np.concatenate(edits) if edits else np.zeros(0, np.int64))
+        return pa.StructArray.from_arrays([pa.array(near, pa.bool_()), pa.array(needed, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), flat)], ["near", "needed", "edits"])
+
+    return compare(text, pivot)
+
+
 def _similar(a: str, b: str, percent: int) -> Column:
     """Whether two sets overlap by ``percent`` or more."""
     @F.arrow_udf("boolean")
@@ -203,35 +231,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         close = stored(close.select("a", "b"), "close-pairs")
         return close.join(side("b"), "b").join(side("a"), "a").where(_similar("set_a", "set_b", percent)).select("a", "b").distinct()
 
-    pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    tried = stored(pairs, "pairs")
-    links = stored(linked(tried), "links")
-    few = FIRST_CHECKED
-    while True:
-        leaders = groups_of(links)
-        placed = members.join(leaders, "id", "left").select("bucket", "id", F.coalesce("leader", "id").alias("leader"))
+    def open_members(links: DataFrame) -> DataFrame:
+        """Members of the buckets that still hold several groups, with the leader of their own and of the bucket's largest group (``main``)."""
+        placed = members.join(groups_of(links), "id", "left").select("bucket", "id", F.coalesce("leader", "id").alias("leader"))
         placed = stored(placed, "placed")
         groups = placed.groupBy("bucket", "leader").agg(F.count("*").alias("n"))
-        main = groups.groupBy("bucket").agg(F.count("*").alias("groups"), F.max_by("leader", F.struct("n", "leader")).alias("main")).where("groups > 1").select("bucket", "main")
-        main = stored(main, "open-buckets")
-        if main.isEmpty():
-            break
-        outside = placed.join(main, "bucket").where("leader <> main").select("bucket", F.col("id").alias("x"), F.col("leader").alias("x_leader"))
-        # Which outsiders go first is as good as random, but the same in all buckets, so that pairs repeat.
-        rest = outside.withColumn("turn", F.xxhash64("x"))
-        first = rest.groupBy("bucket").agg(F.count("*").alias("n"))
-        chosen = rest.join(first, "bucket").where(F.pmod("turn", F.greatest(F.lit(1), F.expr(f"n div {few}"))) == 0)
-        pairs = chosen.join(placed, "bucket").where("leader <> x_leader").select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-        new = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        every = rest.join(first, "bucket").where(f"n >= {2 * few}").isEmpty()
-        if new.isEmpty():
-            if every:
-                break
-            few *= 16
-            continue
-        tried = stored(tried.union(new), "pairs")
-        links = stored(links.union(linked(new)), "links")
-        few *= 16
+        main = groups.groupBy("bucket").agg(F.count("*").alias("groups"), F.sum("n").alias("n"), F.max_by("leader", F.struct("n", "leader")).alias("main"))
+        return stored(placed.join(main.where("groups > 1 and n > 2").select("bucket", "main"), "bucket"), "open-members")
+
+    pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    links = stored(linked(pairs), "links")
+    outside = open_members(links).where("leader <> main")
+    # Large groups among those outside are found by checking all of them against a few, the same in all buckets.
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id"), "id"))
+    centers = outside.withColumn("place", place).where(F.col("place") <= CENTERS).select("bucket", F.col("id").alias("center"))
+    pairs = outside.join(centers, "bucket").where("id <> center").select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
+    links = stored(links.union(linked(pairs)), "links")
+
+    rest = open_members(links).select(F.col("main").alias("pivot"), "id", "leader").where("id <> pivot").distinct()
+    compared = rest.join(side("id"), "id").join(side("pivot"), "pivot")
+    edits = stored(compared.select("pivot", "id", "leader", _edits("set_id", "set_pivot", percent).alias("e")).select("pivot", "id", "leader", "e.*"), "edits")
+    direct = edits.where("near and leader <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+    far = edits.where("not near and leader <> pivot").select("pivot", F.col("id").alias("x"), F.col("leader").alias("x_leader"), F.explode("edits").alias("edit"))
+    every = edits.select("pivot", "id", "leader", F.explode(F.expr("slice(edits, 1, needed)")).alias("edit"))
+    pairs = far.join(every, ["pivot", "edit"]).where("leader <> x_leader").select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    leaders = groups_of(links.union(direct).union(linked(pairs)))
 
     named = classes.select("set_name", "n_shingles", "id").join(leaders, "id", "left").select("set_name", "n_shingles", F.coalesce("leader", "id").alias("leader"))
     named = stored(named, "names")
