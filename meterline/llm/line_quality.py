@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.shared import mixed
+from meterline.llm.shared import mixed, stored
 
 #: Own measures of a line; those from ``NEAR`` on are also taken from both neighbours.
 MEASURES = ("log_length", "word_length", "digits", "capitals", "symbols", "symbols_per_word", "lone_symbols", "repeats", "distinct")
@@ -171,9 +171,18 @@ def fit_lines(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ste
     return LineModel(mean, scale, w[:-1], float(w[-1]), float(a), float(b))
 
 
-def learn_quality(docs: DataFrame, sample_per_label: int = 3000) -> LineModel | None:
-    """Fit on columns ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad; other
-    labels are left out). None if there is no labelled row."""
+def sampled_labels(ids: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``doc_id`` and ``quality`` (1 good, 0 bad) of at most ``per_label`` labelled
+    ids of each label, those with the smallest key hashes. No text takes part."""
+    keyed = ids.join(labels.where("quality in (0, 1)"), "doc_id").select("doc_id", "quality", F.xxhash64("doc_id").alias("order"))
+    taken = [keyed.where(F.col("quality") == k).orderBy("order", "doc_id").limit(per_label) for k in (0, 1)]
+    return taken[0].unionByName(taken[1]).select("doc_id", "quality")
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_per_label: int = 3000) -> LineModel | None:
+    """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality``:
+    1 good, 0 bad; others are left out). None if no document has a label.
+    The sample is chosen by id, and only the texts in it are read further."""
     @F.arrow_udf("array<float>")
     def measured(texts: pa.Array) -> pa.Array:
         rows = []
@@ -182,15 +191,19 @@ def learn_quality(docs: DataFrame, sample_per_label: int = 3000) -> LineModel |
             rows.append(np.hstack([with_neighbours(own), size[:, None]]).astype(np.float32).ravel())
         return pa.array(rows, pa.list_(pa.float32()))
 
-    keyed = docs.select("doc_id", "text", "quality").where("quality in (0, 1)").withColumn("order", F.xxhash64("doc_id"))
-    taken = [keyed.where(F.col("quality") == k).orderBy("order", "doc_id").limit(sample_per_label) for k in (0, 1)]
-    rows = taken[0].unionByName(taken[1]).select("quality", measured("text").alias("m")).toPandas()
+    chosen = stored(sampled_labels(docs.select("doc_id"), labels, sample_per_label), "labelled-sample")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", measured("text").alias("m")).toPandas()
     if rows.empty:
         return None
     lines = [np.asarray(m, np.float64).reshape(-1, WIDTH + 1) for m in rows["m"]]
     return fit_lines([(m[:, :-1], m[:, -1]) for m in lines], rows["quality"].to_numpy(float))
 
 
+def learn_quality(docs: DataFrame, sample_per_label: int = 3000) -> LineModel | None:
+    """The same for documents that carry their ``quality``."""
+    return fit_quality(docs, docs.select("doc_id", "quality"), sample_per_label)
+
+
 def quality_of(text: Column, model: LineModel | None) -> Column:
     """Probability (0 to 1) that a text is good; 0.5 without a model."""
     @F.arrow_udf("double")

@@ -14,7 +14,7 @@ from meterline.llm.decontamination import find_items
 from meterline.llm.exact_copies import label_copies
 from meterline.llm.language_id import language_of, learn_languages
 from meterline.llm.lattice_likelihood import score_texts
-from meterline.llm.line_quality import learn_quality, quality_of
+from meterline.llm.line_quality import fit_quality, quality_of
 from meterline.llm.near_duplicates import near_duplicates
 from meterline.llm.piece_lattice import Vocabulary
 from meterline.llm.segment_sampling import encode_samples
@@ -54,7 +54,7 @@ def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled documents of the other folds."""
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").select("doc_id", "quality")
-    model = learn_quality(docs.select("doc_id", "text").where(fold(F.col("doc_id")) != HELD_OUT).join(labels, "doc_id"))
+    model = fit_quality(docs.where(fold(F.col("doc_id")) != HELD_OUT), labels)
     scored = docs.select("doc_id", (fold(F.col("doc_id")) == HELD_OUT).alias("held_out"), quality_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
