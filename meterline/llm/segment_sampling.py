@@ -40,7 +40,7 @@ WORD = re.compile(r" *[^ \n]+| +|\n+")
 LETTERS = r"[^\W\d_\u00b2\u00b3\u00b9]"
 SHORT_WORD = re.compile(rf" *(?:{LETTERS}+|(?:(?!{LETTERS})[^ \n])*{LETTERS}+|[^ \n]+)| +|\n+")
 #: Words that are sampled together; bounds memory.
-TOGETHER = 1 << 18
+TOGETHER = 1 << 16
 #: Words whose lattices are kept between groups of texts.
 KEPT = 60_000
 #: Leaving a path after it has lost this much log-probability never wins: among
@@ -255,7 +255,26 @@ def _groups(texts: list[str | None]) -> Iterator[range]:
         if size > 5 * TOGETHER:
             yield range(first, i + 1)
             first, size = i + 1, 0
-    yield range(first, len(texts))
+    if first < len(texts):
+        yield range(first, len(texts))
+
+
+def _samples(texts: list[str | None], seeds: np.ndarray, vocabulary: Vocabulary, k: int, ways: _Ways) -> pa.ListArray:
+    """The samples of each text, in Spark's form."""
+    own = [i for i, text in enumerate(texts) if text is not None]
+    found = iter(_sample([texts[i] for i in own], seeds[own], k, ways) if own else [])
+    pieces, logs, inclusions, restored, ends = [], [], [], [], [0]
+    for text in texts:
+        for ids, log, inclusion in next(found) if text is not None else []:
+            pieces.append(ids)
+            logs.append(log)
+            inclusions.append(inclusion)
+            restored.append(vocabulary.decode(ids) == text)
+        ends.append(len(pieces))
+    offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
+    flat = pa.array(np.concatenate(pieces) if pieces else np.zeros(0, np.int32), pa.int32())
+    samples = pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), flat), pa.array(logs, pa.float64()), pa.array(inclusions, pa.float64()), pa.array(restored, pa.bool_())], fields=list(SAMPLE))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), samples, mask=pa.array([t is None for t in texts], pa.bool_()))
 
 
 def sampled_segmentations(key: Column, text: Column, vocabulary: Vocabulary, k: int = 2) -> Column:
@@ -265,21 +284,8 @@ def sampled_segmentations(key: Column, text: Column, vocabulary: Vocabulary, k:
         ways = _Ways(vocabulary)
         for keys, column in batches:
             texts, seeds = column.to_pylist(), keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            pieces, logs, inclusions, restored, ends = [], [], [], [], [0]
             for group in _groups(texts):
-                own = [i for i in group if texts[i] is not None]
-                found = iter(_sample([texts[i] for i in own], seeds[own], k, ways) if own else [])
-                for i in group:
-                    for ids, log, inclusion in next(found) if texts[i] is not None else []:
-                        pieces.append(ids)
-                        logs.append(log)
-                        inclusions.append(inclusion)
-                        restored.append(vocabulary.decode(ids) == texts[i])
-                    ends.append(len(pieces))
-            offsets = np.concatenate(([0], np.cumsum([len(p) for p in pieces]))).astype(np.int32)
-            flat = pa.array(np.concatenate(pieces) if pieces else np.zeros(0, np.int32), pa.int32())
-            samples = pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), flat), pa.array(logs, pa.float64()), pa.array(inclusions, pa.float64()), pa.array(restored, pa.bool_())], fields=list(SAMPLE))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), samples, mask=pa.array([t is None for t in texts], pa.bool_()))
+                yield _samples(texts[group.start:group.stop], seeds[group.start:group.stop], vocabulary, k, ways)
 
     return sample(F.xxhash64(key), text)
 
