@@ -33,7 +33,7 @@ BLOCK, QUERIES = 4096, 1024
 #: Blocks of candidates in a group, where there are more groups than tasks at once.
 GROUP = 16
 #: Segments at each resolution.
-LEVELS = (4, 16)
+LEVELS = (4, 16, 32)
 #: Largest whole number up to which sums of doubles are exact.
 EXACT = float(1 << 53)
 
@@ -80,7 +80,7 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     if vectors.shape[1]:
         for segments in LEVELS:
             bound = _statistics(queries, segments) @ _statistics(vectors[left], segments).T
-            open_pairs = open_pairs[:, :len(left)] & (bound * (1 + 1e-9) + 1e-6 >= least[:, None])
+            open_pairs = open_pairs[:, :len(left)] & (bound + np.abs(bound) * 1e-9 + 1e-6 >= least[:, None])
             some = open_pairs.any(axis=0)
             left, open_pairs = left[some], open_pairs[:, some]
     if not len(left):
