@@ -29,7 +29,8 @@ FREQUENT, TRACKED = 1000, 8192
 #: Parts of the rows with a summary of their own. What is frequent among all rows is so in one part at least.
 PARTS = 64
 
-ORDER = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+#: The least of equal texts in this order stays.
+ORDER = "struct(-n_chars as shorter, doc_id is null as unnamed, doc_id, row_key)"
 
 
 def text_digest(text: Column) -> Column:
@@ -49,7 +50,7 @@ def frequent_winners(keyed: DataFrame) -> DataFrame:
     parts = keyed.groupBy(F.spark_partition_id() % PARTS).agg(F.expr(f"approx_top_k(digest, {FREQUENT}, {TRACKED})").alias("top"))
     named = parts.select(F.inline("top")).groupBy(F.col("item").alias("digest")).agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "digest").limit(FREQUENT).drop("n")
     rows = keyed.join(F.broadcast(named), "digest")
-    return stored(rows.groupBy("digest").agg(F.count("*").alias("group_size"), F.min(ORDER).alias("first")).where("group_size > 1"), "frequent-digests")
+    return stored(rows.groupBy("digest").agg(F.count("*").alias("group_size"), F.min(F.expr(ORDER)).alias("first")).where("group_size > 1"), "frequent-digests")
 
 
 def label_copies(docs: DataFrame) -> DataFrame:
@@ -58,9 +59,9 @@ def label_copies(docs: DataFrame) -> DataFrame:
     keyed = _keyed(docs)
     winners = frequent_winners(keyed)
     frequent = keyed.join(F.broadcast(winners), "digest")
-    group = Window.partitionBy("digest").orderBy(ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = Window.partitionBy("digest").orderBy(F.expr(ORDER)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     others = keyed.join(F.broadcast(winners), "digest", "left_anti")
-    others = others.withColumns({"group_size": F.count("*").over(group), "first": F.first(ORDER).over(group)})
+    others = others.withColumns({"group_size": F.count("*").over(group), "first": F.first(F.expr(ORDER)).over(group)})
     return frequent.unionByName(others).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row_key") == F.col("first.row_key")).alias("kept"), F.col("digest").alias("text_sha256"))
 
@@ -71,5 +72,5 @@ def remove_copies(docs: DataFrame) -> DataFrame:
     winners = frequent_winners(keyed.drop("row"))
     frequent = keyed.join(F.broadcast(winners), "digest").where(F.col("row_key") == F.col("first.row_key"))
     others = keyed.join(F.broadcast(winners), "digest", "left_anti")
-    others = others.withColumn("place", F.row_number().over(Window.partitionBy("digest").orderBy(ORDER))).where("place = 1")
+    others = others.withColumn("place", F.row_number().over(Window.partitionBy("digest").orderBy(F.expr(ORDER)))).where("place = 1")
     return frequent.select("row.*").unionByName(others.select("row.*"))
