@@ -98,7 +98,7 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     others are the positions of the A and the B token of each link.
     """
     ends = np.concatenate((a_ends, b_ends))
-    starts = np.concatenate(([0], a_ends[:-1], [0], b_ends[:-1]))
+    starts = np.concatenate((np.concatenate(([0], a_ends))[:-1], np.concatenate(([0], b_ends))[:-1]))
     side = np.arange(len(ends)) >= len(a_ends)
     order = np.lexsort((side, starts))
     reached = np.maximum.accumulate(ends[order])
