@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.decontamination import find_items
 from meterline.llm.language_id import UNDETERMINED, language_of, learn_languages
-from meterline.llm.line_quality import learn_quality, quality_of
+from meterline.llm.line_quality import fit_quality, quality_of
 from meterline.llm.near_duplicates import SMALL, near_duplicates
 from meterline.llm.piece_lattice import Vocabulary
 from meterline.llm.queries import GOOD_FROM, SAMPLES
@@ -23,8 +23,7 @@ from meterline.llm.shared import stored
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the line classifier, learned from ``labels``, finds bad.
     Empty texts go too. Without labels every other document stays."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    model = learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(F.length(F.trim("text")) > 0).where(quality_of(F.col("text"), model) >= GOOD_FROM)
 
 
