@@ -12,6 +12,8 @@ document's label. The model is fitted on the driver on at most
 ``sample_per_label`` documents of each label, those with the smallest key hashes.
 
 Defined results: null and empty texts have one empty line and get its score.
+Without a labelled document there is no model, and every score is 0.5. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -199,11 +201,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_per_label: int = 3000
     return fit_lines([(m[:, :-1], m[:, -1]) for m in lines], rows["quality"].to_numpy(float))
 
 
-def learn_quality(docs: DataFrame, sample_per_label: int = 3000) -> LineModel | None:
-    """The same for documents that carry their ``quality``."""
-    return fit_quality(docs, docs.select("doc_id", "quality"), sample_per_label)
-
-
 def quality_of(text: Column, model: LineModel | None) -> Column:
     """Probability (0 to 1) that a text is good; 0.5 without a model."""
     @F.arrow_udf("double")
