@@ -62,9 +62,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop rows whose text contains a benchmark item."""
+    """Drop rows whose text contains a benchmark item. Items of fewer than five words are common speech and prove nothing."""
     rows = with_row_keys(docs)
-    found = find_items(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = find_items(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"), least_words=5)
     return without(rows, found.select(F.col("doc_id").alias("row_key")).distinct())
 
 

@@ -24,7 +24,7 @@ from meterline.functions.trips import (
 )
 from meterline.operators import cleaning, demand, fare_store, profiles, quality, routes, summaries, zones
 from meterline.operators.projections import add_calendar_columns, add_duration, derive_trip_columns
-from meterline.plans import config, corrections
+from meterline.plans import config, corrections, history
 from meterline.plans.trip_plan import (
     RunStamp,
     cleaned,
@@ -34,6 +34,7 @@ from meterline.plans.trip_plan import (
     trip_key_rows,
     trip_keys,
     typed_landing,
+    typed_trips,
 )
 from meterline.session import run_folder
 from meterline.sources.partitions import compact_partitions, overwrite_partitions
@@ -565,3 +566,18 @@ def quarantine_reprocess(spark: SparkSession, root: str, accepted_root: str | No
     return corrections.reprocess_quarantine(
         spark, quarantine, trip_key_rows(spark, root), accepted_root or run_folder(spark, "accepted-trips"),
         read_table(spark, root, "taxi_zones"), F.col("trip_distance") >= 0)
+
+
+def published_revenue_history(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    """Every version of each published month's trips and revenue. First deliveries
+    are recorded first, then republished files, as they would arrive."""
+    target = history_root or run_folder(spark, "revenue-history")
+    months = _published(spark).select(F.col("year").alias("pickup_year"), F.col("month").alias("pickup_month"))
+    times = expected_periods(spark, root).select(F.col("year").alias("file_year"), F.col("month").alias("file_month"), "delivered_at")
+    first = typed_landing(spark, root).join(F.broadcast(times), list(FILE_PERIOD), "left").withColumn("revision", F.lit(0))
+    due = months.join(times.withColumnsRenamed(dict(zip(FILE_PERIOD, ("pickup_year", "pickup_month")))), ["pickup_year", "pickup_month"], "left")
+    history.record_deliveries(first, due.withColumn("revision", F.lit(0)), target)
+    again = typed_trips(read_table(spark, root, "landing_redeliveries"), (*FILE_PERIOD, "delivered_at")).withColumn("revision", F.lit(1))
+    sent = again.select(F.col("file_year").alias("pickup_year"), F.col("file_month").alias("pickup_month"), "delivered_at", "revision").distinct()
+    history.record_deliveries(again, sent.join(months, ["pickup_year", "pickup_month"], "left_semi"), target)
+    return history.versions(spark.read.parquet(target))
