@@ -6,10 +6,11 @@ that refer to it. Archives are written by Spark's text sink with the record end
 as line separator, so they can go to any file system that Spark knows. Reading
 streams them piece by piece; memory holds one record, not a file.
 
-Every archive file gives one index run, sorted by URL key and time. Runs are
-divided into key ranges, and each range merges its parts of all runs with a
-loser tree, so the index comes out in global order: the captures of a URL stand
-together, oldest first.
+Every task that reads archives gives one index run, sorted by URL key and time.
+Runs are divided into key ranges. Each range gets its part of every run in order
+and merges these with a loser tree, so the index comes out in global order: the
+captures of a URL stand together, oldest first. An entry names the file and the
+place in its unpacked text where the record begins.
 
 Defined results: a null html is an empty payload, a null URL an empty target.
 Rows without page_id are left out, as no record could name them. Equal rows
@@ -20,9 +21,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote, urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,9 @@ from meterline.llm.shared import stored
 END = "\r\n\r\n"
 #: Payload characters that one archive file should hold, about.
 FILE_SIZE = 256 << 20
-INDEX = "url_key string, captured_at string, page_id long, record_type string, payload_bytes long, payload_digest string, refers_to long"
+#: Characters that a URL keeps as they are, besides letters, digits and -._~.
+PLAIN = "%/:?#[]@!$&()*+,;=~'"
+INDEX = "url_key string, captured_at string, page_id long, record_type string, payload_bytes long, payload_digest string, refers_to long, file string, offset long"
 FIELDS = [f.split()[0] for f in INDEX.split(", ")]
 
 
@@ -42,7 +46,7 @@ def _record(page_id: int, url: str | None, payload: str, size: int, sha1: str, d
     revisit = refers_to is not None
     head = [
         "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
-        f"WARC-Target-URI: {quote(url or '', safe=chr(37) + '/:?#[]@!$&()*+,;=~' + chr(39))}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
+        f"WARC-Target-URI: {quote(url or '', safe=PLAIN)}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(http) + (0 if revisit else size)}"]
     if revisit:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
@@ -84,12 +88,21 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + ")" + parts.path.lower() + (f"?{parts.query.lower()}" if parts.query else "")
 
 
-def _parse(pieces: Iterator[str]) -> Iterator[tuple]:
-    """Index entries of the records of consecutive archives. ``pieces`` is their
-    text, cut at every blank line; a payload may hold such lines too. After a
+def _parse(cut: Iterator[tuple[str, str]]) -> Iterator[tuple]:
+    """Index entries of the records of consecutive archives. ``cut`` is their text,
+    cut at every blank line, with the file of each piece; a payload may hold such lines too. After a
     payload that ends in a line break the cut comes early, so that the piece
     with the rest of the record end also holds the next record's head."""
-    head = next(pieces, None)
+    place = ["", 0]  # the file and how much of it was read before this record
+
+    def begin() -> str | None:
+        head, file = next(cut, (None, ""))
+        if file != place[0]:
+            place[:] = file, 0
+        return head
+
+    pieces = (text for text, _ in cut)
+    head = begin()
     while head is not None:
         fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
         http = next(pieces)
@@ -107,15 +120,16 @@ def _parse(pieces: Iterator[str]) -> Iterator[tuple]:
         if rest and not rest.startswith(END.encode()) or kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
             raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
         refers_to = _number(fields["WARC-Refers-To"]) if kind == "revisit" else None
-        yield url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], _number(fields["WARC-Record-ID"]), kind, full, digest, refers_to
-        head = rest[len(END):].decode() or next(pieces, None)
+        yield url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], _number(fields["WARC-Record-ID"]), kind, full, digest, refers_to, *place
+        place[1] += len(head.encode()) + int(fields["Content-Length"]) + 2 * len(END)
+        head = rest[len(END):].decode() or begin()
 
 
 class LoserTree:
-    """Merges sorted lists. Inner nodes hold the loser of each match, so the next
+    """Merges sorted runs. Inner nodes hold the loser of each match, so the next
     smallest item costs one comparison for each level."""
 
-    def __init__(self, runs: list[list[tuple]]):
+    def __init__(self, runs: list[Iterable[tuple]]):
         self.runs = [iter(run) for run in runs]
         self.heads = [next(run, None) for run in self.runs]
         size = len(runs)
@@ -153,25 +167,41 @@ def _batches(rows: Iterator[tuple], names: list[str], types: list[pa.DataType],
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
 
 
-TYPES = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+TYPES = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+
+
+def _entries(parts: list[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a run, a few at a time, so that most of it stays in its packed form."""
+    for part in parts:
+        for at in range(0, part.num_rows, 500):
+            yield from zip(*(column.to_pylist() for column in part.slice(at, 500).columns[1:]))
+
+
+def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Merge runs that come one after another, each in order; the first column numbers them."""
+    runs: dict[int, list[pa.RecordBatch]] = {}
+    for batch in batches:
+        number = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+        for i, j in zip(cuts, cuts[1:]):
+            if i < j:
+                runs.setdefault(int(number[i]), []).append(batch.slice(i, j - i))
+    yield from LoserTree([_entries(parts) for parts in runs.values()])
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The index of all archives in ``path``, in global order of URL key, time and page_id."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in batch.column(0).to_pylist())
+        pieces = (piece for batch in batches for piece in zip(*(column.to_pylist() for column in batch.columns)))
         yield from _batches(_parse(pieces), FIELDS, TYPES)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs: dict[int, list[tuple]] = {}
-        for batch in batches:
-            for run, *entry in zip(*(column.to_pylist() for column in batch.columns)):
-                runs.setdefault(run, []).append(tuple(entry))
-        sorted_runs = [sorted(run, key=lambda e: e[:3]) for run in runs.values()]  # in order already, but for how the parts arrived
-        yield from _batches(iter(LoserTree(sorted_runs)), FIELDS, TYPES)
-
-    text = spark.read.option("lineSep", END).text(path)
+        yield from _batches(merged(batches), FIELDS, TYPES)
+
+    order = ["url_key", "captured_at", "page_id"]
+    text = spark.read.option("lineSep", END).text(path).select("value", F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file"))
     runs = text.mapInArrow(read, INDEX).withColumn("run", F.spark_partition_id())
-    runs = stored(runs.sortWithinPartitions("url_key", "captured_at", "page_id"), "index-runs")
-    ranges = runs.select("run", *FIELDS).repartitionByRange("url_key", "captured_at", "page_id")
+    runs = stored(runs.sortWithinPartitions(*order), "index-runs")
+    # Each range takes the runs one by one, so Spark's sort only puts the parts of a run in their places.
+    ranges = runs.select("run", *FIELDS).repartitionByRange(*order).sortWithinPartitions("run", *order)
     return ranges.mapInArrow(merge, INDEX)
