@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows with null and repeated ids."""
 
+import os
+
 import corpus_pipeline
 
 TEXT = "one two three four five six seven eight nine ten "
@@ -23,3 +25,21 @@ def test_leaks_go_row_by_row(spark, tmp_path):
     leaks = [(None, "before " + TEXT, "a"), (3, TEXT + "after", "a")]
     clean = [(3, "a clean text that shares its id with a leak", "b"), (None, "a clean text without id", "b"), (None, None, "b")]
     assert kept(corpus_pipeline.drop_leaks, spark, leaks + clean, str(tmp_path)) == sorted(clean, key=str)
+
+
+def test_good_documents_in_a_known_language_stay(spark, tmp_path):
+    good = [(i, f"{TEXT}.\n{TEXT}.", "en") for i in range(20)]
+    bad = [(i, "## one ## two ##\n### !! ##", "en") for i in range(20, 40)]
+    spark.createDataFrame([(i, int(i < 20)) for i in range(40)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept_ids = {r[0] for r in kept(corpus_pipeline.keep_good, spark, good + bad + [(50, None, None), (51, " ", None)], str(tmp_path))}
+    assert kept_ids == set(range(20))
+    assert {r[0] for r in kept(corpus_pipeline.keep_identified, spark, good + [(60, "123 ???", None)])} == set(range(20))
+
+
+def test_all_stages_in_order(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    out = corpus_pipeline.run(spark, folder)
+    ids = {r[0] for r in out.select("doc_id").distinct().collect()}
+    assert 0 < len(ids) < docs.count() and ids <= {r[0] for r in docs.select("doc_id").collect()}
+    assert out.where("not restored").isEmpty()

@@ -1,6 +1,7 @@
 """Operators on pages, vectors and row numbers, on small made-up rows."""
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -82,6 +83,12 @@ def test_best_vectors_match_all_scores(spark):
     assert {tuple(r) for r in got} == expected
 
 
+def test_ties_below_zero_go_to_the_smaller_id(spark):
+    rows = [(20, [3000.0, 0.0]), (9, [-3.0, 1.0]), (5, [-3.0, 2.0]), (7, [-4.0, 0.0])]
+    got = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 20", 1, scale=1000.0)
+    assert [tuple(r) for r in got.collect()] == [(20, 1, 5, -9 * 10**9)]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = ["<p>one</p>", "a\r\n\r\nb\r\n\r\n", "", None, "<p>one</p>", "WARC/1.1\r\nContent-Length: 3\r\n\r\n", "ü\r"] * 2
     pages = spark.createDataFrame([(i, f"http://b{i % 3}.org/ä?q=\r\n{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
@@ -95,6 +102,10 @@ def test_archives_give_back_every_page(spark, tmp_path):
         holder = first[data.decode()]
         assert row.payload_bytes == len(data) and row.payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert (row.record_type, row.refers_to) == (("response", None) if holder == row.page_id else ("revisit", holder))
+    files = {}
+    for row in got:  # the entry leads to the record
+        text = files.setdefault(row.file, gzip.decompress((tmp_path / "archives" / row.file).read_bytes()))
+        assert text[row.offset:].startswith(b"WARC/1.1") and f"<urn:page:{row.page_id}>".encode() in text[row.offset:].split(b"\r\n\r\n")[0]
     assert len(got) == len(html) and [(r.url_key, r.page_id) for r in got] == sorted((r.url_key, r.page_id) for r in got)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterline.llm.decontamination import find_items
 from meterline.llm.language_id import language_of, learn_languages
 from meterline.llm.lattice_likelihood import score_texts
-from meterline.llm.line_quality import learn_quality, quality_of
+from meterline.llm.line_quality import fit_quality, quality_of
 from meterline.llm.near_duplicates import near_duplicates
 from meterline.llm.piece_lattice import Vocabulary
 from meterline.llm.segment_sampling import decoded, encode_samples
@@ -63,11 +63,12 @@ def test_quality_of_lines(spark):
     good = ["\n".join(" ".join(pick.choices(ENGLISH, k=9)) + "." for _ in range(4)) for _ in range(40)]
     bad = ["\n".join(" ".join(w + "###" for w in pick.choices(ENGLISH, k=9)) for _ in range(4)) for _ in range(40)]
     rows = frame(spark, good + bad).withColumn("quality", (F.col("doc_id") < 40).cast("int"))
-    model = learn_quality(rows.where("doc_id % 4 > 0"))
+    labels = rows.select("doc_id", "quality")
+    model = fit_quality(rows.where("doc_id % 4 > 0"), labels)
     held_out = rows.where("doc_id % 4 = 0").select("quality", quality_of(F.col("text"), model).alias("score")).collect()
     assert all((r.score > 0.5) == (r.quality == 1) for r in held_out)
     assert all(0 <= r.s <= 1 for r in frame(spark, ODD).select(quality_of(F.col("text"), model).alias("s")).collect())
-    assert learn_quality(rows.limit(0)) is None
+    assert fit_quality(rows.limit(0), labels) is None and fit_quality(rows, labels.limit(0)) is None
 
 
 def test_near_duplicates_match_all_pairs(spark):
@@ -89,15 +90,42 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_crowds_of_half_alike_texts_keep_every_link(spark):
+    """Hundreds of copies that differ from their text by 5 to 15 words in 100, so that most pairs are just too different."""
+    pick = random.Random(7)
+    base = [f"w{pick.randrange(10**6)}" for _ in range(100)]
+    texts = []
+    for _ in range(300):
+        copy = list(pick.choice(texts).split() if texts and pick.random() < 0.3 else base)
+        for _ in range(pick.randrange(1, 6)):
+            copy[pick.randrange(100)] = f"v{pick.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    sets = [shingles(t, 2) for t in texts]
+    leader = list(range(len(texts)))
+    near = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and 100 * len(a & b) >= 90 * len(a | b)]
+    for _ in texts:
+        for i, j in near:
+            leader[i] = leader[j] = min(leader[i], leader[j])
+    got = near_duplicates(frame(spark, texts), 2, 90).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == leader and 20 < len(set(leader)) < 300
+
+
 def test_contained_items_match_sets(spark):
     pick = random.Random(4)
     text = lambda n: " ".join(f"v{pick.randrange(5000)}" for _ in range(n))
-    items = [text(n) for n in (3, 12, 40, 40)]
-    items += [items[1], None, ""]
-    docs = [text(900) + " " + i + " " + text(900) for i in items[:4]] + [text(300) + " " + " ".join(items[2].split()[:20]), items[0].upper(), *ODD]
-    expected = {(d, i) for d, a in enumerate(docs) for i, b in enumerate(items) if shingles(b, 5) and len(shingles(a, 5) & shingles(b, 5)) >= 0.8 * len(shingles(b, 5))}
+    items = [text(n) for n in (3, 12, 40, 40, 1, 4)]
+    items += [items[1], None, "", "never said here"]
+    docs = [text(900) + " " + i + " " + text(900) for i in items[:6]] + [text(300) + " " + " ".join(items[2].split()[:20]), items[0].upper(), items[4], *ODD]
+    expected = set()
+    for i, item in enumerate(items):
+        size = min(len(words(item)), 5)
+        held = shingles(item, 5)
+        runs = lambda d: {tuple(words(d)[k:k + size]) for k in range(len(words(d)) - size + 1)}
+        expected |= {(d, i) for d, doc in enumerate(docs) if size and len(held & runs(doc)) >= 0.8 * len(held)}
     named = frame(spark, items).withColumnRenamed("doc_id", "item_id")
-    assert {(r.doc_id, r.item_id) for r in find_items(frame(spark, docs), named).collect()} == expected and len(expected) == 5
+    found = lambda **options: {(r.doc_id, r.item_id) for r in find_items(frame(spark, docs), named, **options).collect()}
+    assert found() == expected and {(0, 0), (7, 0), (4, 4), (8, 4), (5, 5)} <= expected
+    assert found(least_words=5) == {(d, i) for d, i in expected if i in (1, 2, 3, 6)}
     assert find_items(frame(spark, docs), named.limit(0)).count() == 0
 
 
