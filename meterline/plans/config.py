@@ -26,3 +26,6 @@ LAST_RUN = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 
 # Periods whose landing files were republished.
 REDELIVERED_PERIODS: tuple[tuple[int, int], ...] = ((2024, 3), (2025, 7))
+
+# Last period whose trips the duration model learns from.
+TRAINED_UNTIL: tuple[int, int] = (2025, 6)

@@ -22,7 +22,7 @@ from meterline.functions.trips import (
     STANDARD_COLUMNS,
     TRIP_KEY,
 )
-from meterline.operators import cleaning, demand, fare_store, profiles, quality, routes, summaries, zones
+from meterline.operators import cleaning, demand, duration_model, fare_store, profiles, quality, routes, summaries, zones
 from meterline.operators.projections import add_calendar_columns, add_duration, derive_trip_columns
 from meterline.plans import config, corrections, history
 from meterline.plans.trip_plan import (
@@ -581,3 +581,19 @@ def published_revenue_history(spark: SparkSession, root: str, history_root: str
     sent = again.select(F.col("file_year").alias("pickup_year"), F.col("file_month").alias("pickup_month"), "delivered_at", "revision").distinct()
     history.record_deliveries(again, sent.join(months, ["pickup_year", "pickup_month"], "left_semi"), target)
     return history.versions(spark.read.parquet(target))
+
+
+def wait_for_next_fare(spark: SparkSession, root: str) -> DataFrame:
+    """How soon the next rider gets in where a trip ends, per zone and hour."""
+    return demand.wait_for_next_fare(trip_key_rows(spark, root))
+
+
+def predict_trip_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted against actual minutes of the trips after the training months."""
+    trips = trip_key_rows(spark, root).where(published_rule())
+    month = F.col("pickup_year") * 12 + F.col("pickup_month")
+    last = config.TRAINED_UNTIL[0] * 12 + config.TRAINED_UNTIL[1]
+    target = run_folder(spark, "duration-model")
+    duration_model.learn_durations(trips.where(month <= last)).write.mode("overwrite").parquet(target)
+    later = trips.where(month > last).select(*TRIP_KEY, F.col("trip_duration_minutes").alias("actual_minutes"))
+    return duration_model.predict_durations(later, spark.read.parquet(target))
