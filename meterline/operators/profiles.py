@@ -20,7 +20,7 @@ from meterline.functions.trips import (
     TRIP_COLUMN_MAPPING,
     TRIP_KEY,
 )
-from meterline.operators.cleaning import deduplicate, rejection_reason, survivor_order
+from meterline.operators.cleaning import rejection_reason, survivor_order
 from meterline.operators.projections import add_missing_columns, find_column
 
 

@@ -1,10 +1,14 @@
 """Streams over landing files built here, stopped and restarted."""
 
 import datetime as dt
+import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.plans.trip_plan import RunStamp
+from meterline.sources import partitions
 from meterline.streaming import landing_stream as ls
 
 SCHEMA = (
@@ -59,8 +63,6 @@ def test_streams_survive_restart_and_dedup_across_batches(spark, tmp_path):
 
 
 def test_file_without_period_stops_the_stream(spark, tmp_path):
-    import pytest
-
     base = str(tmp_path)
     folder = f"{base}/landing"
     schema = spark.createDataFrame([], SCHEMA).schema
@@ -113,3 +115,27 @@ def test_latest_delivery_wins_in_any_order(spark, tmp_path):
         ls.keep_latest_deliveries(stream, f"{base}/silver", f"{base}/ledger", zone_table(spark), f"{base}/ck").awaitTermination()
     kept = [(r.pickup_month, r.pickup_day) for r in spark.read.parquet(f"{base}/silver").orderBy("pickup_month", "pickup_day").collect()]
     assert kept == [(1, 1), (1, 2), (1, 3)]
+
+
+def test_a_stop_while_a_month_is_replaced_loses_no_trip(spark, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def run(name, days):
+        if days:
+            arrive(spark, f"{base}/landing", name, [trip(dt.datetime(2024, 1, d, 8)) for d in days])
+        stream = ls.landing_stream(spark, f"{base}/landing", schema)
+        ls.keep_silver_current(stream, f"{base}/silver", zone_table(spark), f"{base}/ck").awaitTermination()
+
+    def stop(df, root, period):
+        shutil.rmtree(f"{root}/pickup_year=2024/pickup_month=1")  # made by this test
+        raise RuntimeError("stopped in mid-write")
+
+    run("a_2024-01.parquet", (1, 2))
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "overwrite_partitions", stop)
+        with pytest.raises(Exception, match="stopped in mid-write"):
+            run("b_2024-01.parquet", (2, 3))
+    assert not os.path.exists(f"{base}/silver/pickup_year=2024/pickup_month=1")
+    run("b_2024-01.parquet", ())  # the batch is tried again
+    assert sorted(r.pickup_day for r in spark.read.parquet(f"{base}/silver").collect()) == [1, 2, 3]
