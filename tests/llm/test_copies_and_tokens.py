@@ -6,7 +6,6 @@ from collections import Counter
 
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterline.llm.exact_copies import label_copies, remove_copies

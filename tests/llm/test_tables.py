@@ -6,7 +6,6 @@ import hashlib
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from meterline.llm.sharding import assign_shards, permuted, write_shards
 from meterline.llm.url_rules import judge_urls, rule_table
