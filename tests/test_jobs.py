@@ -186,7 +186,17 @@ def test_unreadable_silver_month_is_reported(spark, landing):
     assert [(s.year, s.month) for s in spark.read.parquet(f"{r['quality']}/silver_summary_table").collect()] == [(2024, 1)]
 
 
-def test_large_months_fill_several_files(spark, tmp_path, landing):
+@pytest.fixture()
+def unmerged(spark):
+    """Partitions as small as those of a test stay apart, as large ones do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_large_months_fill_several_files(spark, tmp_path, landing, unmerged):
     _, _, zones = landing
     rows = [trip(dt.datetime(2024, 1, 1 + i % 28, i % 24, i % 60), pu=i) for i in range(400)]
     files = [LandingFile(2024, 1, write_file(spark, rows, CURRENT, str(tmp_path / "big/trips_2024-01.parquet")))]
