@@ -21,19 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterline.functions.trips import CLEAN_COLUMNS, LINEAGE_COLUMNS, PERIOD, TRIP_KEY
-from meterline.operators.cleaning import clean_trips, deduplicate, keep_in_period
+from meterline.functions.trips import CLEAN_COLUMNS, LINEAGE_COLUMNS, PERIOD
+from meterline.operators.cleaning import clean_trips, keep_in_period
 from meterline.operators.projections import (
     add_lineage,
-    add_processed_timestamp,
     derive_trip_columns,
     find_column,
-    select_contract,
     standardize,
 )
 from meterline.operators.summaries import daily_trip_summary
 from meterline.operators.zones import checked_lookup
-from meterline.plans.trip_plan import RunStamp, enriched
+from meterline.plans.trip_plan import RunStamp, silver_from_clean
 from meterline.session import use_utc
 from meterline.sources.landing import Period, existing_periods, period_path, read_partitions, union_groups
 from meterline.sources.partitions import (
@@ -104,9 +102,8 @@ def _publish(
     trips: DataFrame, zones: DataFrame, broadcastable: bool, silver_root: str, replace: Callable[[DataFrame, str], None] = overwrite_partitions
 ) -> None:
     """Replace the periods of ``trips`` with their distinct trips, zone names joined on."""
-    named = enriched(deduplicate(trips, TRIP_KEY), zones, broadcastable)
-    silver = select_contract(add_processed_timestamp(named, "silver", dt.datetime.now(dt.timezone.utc)))
-    replace(compact_partitions(silver, None), silver_root)
+    now = dt.datetime.now(dt.timezone.utc)
+    replace(silver_from_clean(trips, zones, now, broadcastable, lambda rows: compact_partitions(rows, None)), silver_root)
 
 
 def keep_silver_current(
@@ -138,7 +135,9 @@ def keep_silver_current(
             raise RuntimeError(f"stored silver periods cannot be read: {stored.failures}")
         if stored.groups:
             trips = trips.unionByName(union_groups(stored).select(*trips.columns))
-        _publish(trips, lookup, broadcastable, silver_root, replace_from_itself)
+            _publish(trips, lookup, broadcastable, silver_root, replace_from_itself)
+        else:  # new periods only: nothing stored can be lost, so they are written once
+            _publish(trips, lookup, broadcastable, silver_root)
         if refresh:
             refresh(spark, arrived)
 

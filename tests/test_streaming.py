@@ -77,6 +77,17 @@ def zone_table(spark):
     return spark.createDataFrame([(1, "B", "Z", "S")], "LocationID int, Borough string, Zone string, service_zone string")
 
 
+def test_a_new_month_is_written_once(spark, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    written = []
+    monkeypatch.setattr(ls, "replace_from_itself", lambda df, root: written.append(root) or partitions.replace_from_itself(df, root))
+    for name, copies in (("trips_2024-01.parquet", 0), ("resent_2024-01.parquet", 1)):
+        arrive(spark, f"{base}/landing", name, [trip(dt.datetime(2024, 1, 2, 8))])
+        stream = ls.landing_stream(spark, f"{base}/landing", spark.createDataFrame([], SCHEMA).schema)
+        ls.keep_silver_current(stream, f"{base}/silver", zone_table(spark), f"{base}/ck").awaitTermination()
+        assert len(written) == copies and spark.read.parquet(f"{base}/silver").count() == 1
+
+
 def test_a_file_of_an_old_month_still_counts(spark, tmp_path):
     base = str(tmp_path)
     schema = spark.createDataFrame([], SCHEMA).schema
