@@ -60,6 +60,34 @@ def test_only_months_with_a_changed_name_are_rewritten(spark, stored):
     assert corrections.correct_zone_names(spark, r["silver"], r["gold"], r["logs"], zones) == [] and state(r["silver"]) == after
 
 
+def refuse(*_, **__):
+    raise AssertionError("stored rows were moved more often than needed")
+
+
+def test_corrected_names_are_written_where_rows_are_read(spark, stored, monkeypatch):
+    r, _, _ = stored
+    zones = spark.createDataFrame([(1, "B", "New", "S")], "LocationID int, Borough string, Zone string, service_zone string")
+    monkeypatch.setattr(corrections, "compact_partitions", refuse)
+    assert corrections.correct_zone_names(spark, r["silver"], r["gold"], r["logs"], zones)
+    assert {x[0] for x in spark.read.parquet(r["silver"]).where("pickup_location_id = 1").select("pickup_zone").collect()} == {"New"}
+
+
+def test_a_fee_moves_only_the_months_that_have_it(spark, stored, monkeypatch):
+    r, _, _ = stored
+    monkeypatch.setattr(corrections, "compact_partitions", refuse)
+    silver = spark.read.parquet(r["silver"])
+    rest = lambda: sorted(map(str, spark.read.parquet(r["silver"]).drop(corrections.FEE).collect()))
+    before, columns = rest(), {"file_year": F.col("pickup_year"), "file_month": F.col("pickup_month")}
+    fee = F.when((F.col("pickup_month") == 1) & (F.col("pickup_location_id") == 3), F.lit(0.75))
+    rows = silver.withColumns(columns | {corrections.FEE: fee}).collect()
+    schema = silver.withColumns(columns | {corrections.FEE: fee}).schema
+    for _ in range(2):
+        corrections.add_landing_fee(spark.createDataFrame(rows, schema), r["silver"])
+        found = spark.read.parquet(r["silver"]).groupBy("pickup_month", "pickup_location_id", corrections.FEE).count().collect()
+        assert {(x[0], x[1]) for x in found if x[2] == 0.75} == {(1, 3)} and {x[2] for x in found} == {0.75, None}
+        assert rest() == before
+
+
 def test_a_stop_between_delete_and_rename_loses_nothing(spark, stored, monkeypatch):
     r, _, _ = stored
     rows = lambda: sorted(map(str, spark.read.parquet(r["silver"]).collect()))
