@@ -229,3 +229,38 @@ def test_gold_tables_share_one_read_of_trips(spark, landing, monkeypatch):
     assert len(reads) == 1 and len(plans) == 3 and not any("pickup_datetime" in plan for plan in plans)
     for table in jobs.GOLD_TABLES:
         assert jobs.read_gold(spark, r["gold"], table).agg({"total_trips": "sum"}).first()[0] == 5
+
+
+def test_months_of_one_file_are_written_where_they_are_read(spark, landing, monkeypatch):
+    base, files, _ = landing
+    monkeypatch.setattr(jobs, "compact_partitions", lambda *args: pytest.fail("rows were shuffled"))
+    result = jobs.bronze_ingestion(spark, files[:2], f"{base}/whole", max_files=4)
+    assert [row[3] for row in result.rows] == [3, 4]
+    assert len(spark.read.parquet(f"{base}/whole").inputFiles()) == 2
+
+
+def test_month_delivered_in_parts_becomes_one_file(spark, tmp_path):
+    rows = [trip(dt.datetime(2024, 1, 1 + i % 28, 9), pu=i) for i in range(60)]
+    path = f"{tmp_path}/landing/trips_2024-01.parquet"
+    spark.createDataFrame(rows, CURRENT).repartition(6).write.parquet(path)
+    jobs.bronze_ingestion(spark, [LandingFile(2024, 1, path)], f"{tmp_path}/bronze")
+    bronze = spark.read.parquet(f"{tmp_path}/bronze")
+    assert len(bronze.inputFiles()) == 1 and bronze.count() == 60
+
+
+@pytest.mark.parametrize("frequent_rows", [5, 100_000])
+def test_silver_rows_move_once(spark, tmp_path, landing, monkeypatch, frequent_rows):
+    """Also where a trip has many copies, which are reduced before they are sent."""
+    _, _, zones = landing
+    monkeypatch.setattr(jobs, "FREQUENT_ROWS", frequent_rows)
+    rows = [trip(dt.datetime(2024, 1, 1 + i, 9), pu=i, tip=float(copy)) for i in range(20) for copy in range(9, 0 if i == 7 else 7, -1)]
+    files = [LandingFile(2024, 1, write_file(spark, rows, CURRENT, f"{tmp_path}/copies/trips_2024-01.parquet"))]
+    plans = []
+    write = jobs.overwrite_partitions
+    monkeypatch.setattr(jobs, "overwrite_partitions", lambda df, root: plans.append(df) or write(df, root))
+    jobs.bronze_ingestion(spark, files, f"{tmp_path}/bronze")
+    jobs.silver_transformation(spark, [(2024, 1)], f"{tmp_path}/bronze", f"{tmp_path}/silver", zones, file_bytes=2000)
+    silver = spark.read.parquet(f"{tmp_path}/silver")
+    assert {(r.pickup_location_id, r.tip_amount) for r in silver.collect()} == {(i, 1.0 if i == 7 else 8.0) for i in range(20)} and silver.count() == 20
+    shuffles = plans[-1]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles == (1 if frequent_rows == 5 else 0)  # only copies of the frequent trip are also sent by key
