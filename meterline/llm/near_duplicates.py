@@ -16,11 +16,12 @@ its largest group against a few of their own; linked members form groups.
 
 What is left are members that are alike, but not alike enough: many edited copies
 of one text, say. For these, a set is described by its edits against a pivot, the
-first text of the bucket's largest group. Two sets differ exactly where their
-edits differ. So if one of two similar sets is not similar to the pivot, they share
-so many edits that one of about half the edits of either is common to both. An
-equi-join on these edits finds all such pairs. Edits are mostly a text's own, so it
-finds few others, and no pair of a bucket is lost.
+shingles that most of the members hold. For edited copies, that is the set of the
+text they were made from, even if that text is not there. Two sets differ exactly
+where their edits differ. So two sets close to the pivot are similar for certain,
+and others are similar only if they share many edits: then the first edits of both,
+in one order for all, have one in common. An equi-join on these finds all such pairs.
+Edits are mostly a text's own, so it finds few others, and no pair of a bucket is lost.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower
 case. A text with fewer words than a shingle has is one shingle. Null texts and
@@ -45,6 +46,8 @@ PERMUTATIONS, BANDS, ROWS = 64, 25, 5
 LEAST_EQUAL = 77
 #: Members outside a bucket's largest group that all others outside it are checked against.
 CENTERS = 8
+#: Members whose shingles choose the pivot of a group. It decides how many pairs are compared, never which are found.
+VOTERS = 32
 #: Ids up to which a list is sent to every task.
 SMALL = 1_000_000
 
@@ -133,24 +136,26 @@ def _sets(text: str, size: int) -> Column:
     return sets(text)
 
 
-def _edits(text: str, pivot: str, percent: int) -> Column:
-    """How a set differs from its bucket's pivot: whether both are similar (``near``),
-    the shingles that only one of them has (``edits``, the set's own first), and how
-    many of these are ``needed`` to meet every similar set that is not near the pivot."""
-    @F.arrow_udf("struct<near:boolean,needed:int,edits:array<bigint>>")
+def _majority(sets: str) -> Column:
+    """The shingles that more than half of a group's sets hold."""
+    @F.arrow_udf("binary")
+    def majority(sets: pa.Array) -> bytes:
+        values, counts = np.unique(np.frombuffer(b"".join(sets.to_pylist()), np.uint64), return_counts=True)
+        return values[2 * counts > len(sets)].tobytes()
+
+    return majority(sets)
+
+
+def _edits(text: str, pivot: str) -> Column:
+    """The shingles that only one of a set and its pivot has, the set's own first."""
+    @F.arrow_udf("array<bigint>")
     def compare(sets: pa.Array, pivots: pa.Array) -> pa.Array:
-        near, needed, edits = [], [], []
+        edits = [np.zeros(0, np.uint64)]
         for x, p in zip(sets, pivots):
             x, p = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, p))
-            own = x[~np.isin(x, p, assume_unique=True)]
-            lacking = p[~np.isin(p, x, assume_unique=True)]
-            common, differing = len(x) - len(own), len(own) + len(lacking)
-            near.append(100 * common >= percent * (common + differing))
-            needed.append(max(differing - ((100 + percent) * differing + (100 - percent) * (len(p) - len(x))) // (2 * (100 + percent)), 0))
-            edits.append(np.concatenate((own, lacking)).view(np.int64))
-        offsets = np.concatenate(([0], np.cumsum([len(e) for e in edits]))).astype(np.int32)
-        flat = pa.array(np.concatenate(edits) if edits else np.zeros(0, np.int64))
-        return pa.StructArray.from_arrays([pa.array(near, pa.bool_()), pa.array(needed, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets), flat)], ["near", "needed", "edits"])
+            edits.append(np.concatenate((x[~np.isin(x, p, assume_unique=True)], p[~np.isin(p, x, assume_unique=True)])))
+        offsets = np.cumsum([len(e) for e in edits]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(edits).view(np.int64)))
 
     return compare(text, pivot)
 
@@ -203,6 +208,45 @@ def _equal_values(a: str, b: str) -> Column:
     return equal(a, b)
 
 
+def links_by_edits(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Certain links, and the pairs to check for all others, between the ``members``
+    (``pivot``, ``id``, ``leader``) of each pivot that have different leaders.
+    ``sets`` holds the set of every id, as ``id`` and ``set_id``.
+
+    Sets x and y with d differences are similar if (100 + percent) * d is at most
+    (100 - percent) * (size of x + size of y), and d is the number of edits of both,
+    less two for each common one. With a set's ``excess`` as (100 + percent) * edits less
+    (100 - percent) * size, two sets are similar exactly if ``weight`` times their common
+    edits is at least the sum of both excesses.
+    """
+    weight = 2 * (100 + percent)
+    place = F.row_number().over(Window.partitionBy("pivot").orderBy(F.xxhash64("id"), "id"))
+    voters = members.select("pivot", "id").withColumn("place", place).where(F.col("place") <= VOTERS)
+    pivots = stored(voters.join(sets, "id").groupBy("pivot").agg(_majority("set_id").alias("set_pivot")), "pivots")
+    compared = members.join(sets, "id").join(pivots, "pivot")
+    edits = compared.select("pivot", "id", "leader", (F.octet_length("set_id") / 8).cast("long").alias("n"), _edits("set_id", "set_pivot").alias("edits"))
+    edits = stored(edits.withColumn("excess", F.expr(f"{100 + percent} * size(edits) - {100 - percent} * n")).drop("n"), "edits")
+
+    # All sets that are surely similar to the one closest to the pivot are one group with it; the others look for links.
+    closest = edits.groupBy("pivot").agg(F.min(F.struct("excess", "id", "leader")).alias("closest"))
+    closest = closest.select("pivot", F.col("closest.excess").alias("least"), F.col("closest.id").alias("center"), F.col("closest.leader").alias("home"))
+    apart = stored(edits.join(closest, "pivot").where("leader <> home"), "apart")
+    certain = apart.where("excess + least <= 0").select(F.col("center").alias("a"), F.col("id").alias("b"))
+    seeking = apart.where("excess + least > 0")
+
+    def first_edits(rows: DataFrame, other: str) -> DataFrame:
+        """One row for each edit that may be the first one in common with a set of an excess of ``other`` or more,
+        with the largest excess of such a set (``upto``)."""
+        length = f"cast(greatest(0, least(size(edits), 1 + floor(size(edits) - (excess + {other}) / {weight}))) as int)"
+        rows = rows.select("pivot", "id", "leader", "excess", F.size("edits").alias("n"), F.posexplode(F.expr(f"slice(edits, 1, {length})")).alias("at", "edit"))
+        return rows.select("pivot", "edit", "id", "leader", "excess", F.expr(f"{weight} * (n - at) - excess").alias("upto"))
+
+    every = edits.join(seeking.groupBy("pivot").agg(F.min("excess").alias("sought")), "pivot")
+    left = first_edits(seeking, "least").withColumnsRenamed({c: f"x_{c}" for c in ("id", "leader", "excess", "upto")})
+    found = left.join(first_edits(every, "sought"), ["pivot", "edit"]).where("leader <> x_leader and excess <= x_upto and x_excess <= upto")
+    return certain, found.select(F.least("x_id", "id").alias("a"), F.greatest("x_id", "id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (``doc_id``, ``text``)."""
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -248,14 +292,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     pairs = outside.join(centers, "bucket").where("id <> center").select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
     links = stored(links.union(linked(pairs)), "links")
 
-    rest = open_members(links).select(F.col("main").alias("pivot"), "id", "leader").where("id <> pivot").distinct()
-    compared = rest.join(side("id"), "id").join(side("pivot"), "pivot")
-    edits = stored(compared.select("pivot", "id", "leader", _edits("set_id", "set_pivot", percent).alias("e")).select("pivot", "id", "leader", "e.*"), "edits")
-    direct = edits.where("near and leader <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-    far = edits.where("not near and leader <> pivot").select("pivot", F.col("id").alias("x"), F.col("leader").alias("x_leader"), F.explode("edits").alias("edit"))
-    every = edits.select("pivot", "id", "leader", F.explode(F.expr("slice(edits, 1, needed)")).alias("edit"))
-    pairs = far.join(every, ["pivot", "edit"]).where("leader <> x_leader").select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-    leaders = groups_of(links.union(direct).union(linked(pairs)))
+    rest = stored(open_members(links).select(F.col("main").alias("pivot"), "id", "leader").distinct(), "rest")
+    certain, pairs = links_by_edits(rest, side("id"), percent)
+    leaders = groups_of(links.union(certain).union(linked(pairs)))
 
     named = classes.select("set_name", "n_shingles", "id").join(leaders, "id", "left").select("set_name", "n_shingles", F.coalesce("leader", "id").alias("leader"))
     named = stored(named, "names")

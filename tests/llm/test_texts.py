@@ -12,7 +12,7 @@ from meterline.llm.decontamination import find_items
 from meterline.llm.language_id import language_of, learn_languages
 from meterline.llm.lattice_likelihood import score_texts
 from meterline.llm.line_quality import fit_quality, quality_of
-from meterline.llm.near_duplicates import near_duplicates
+from meterline.llm.near_duplicates import links_by_edits, near_duplicates, shingle_set
 from meterline.llm.piece_lattice import Vocabulary
 from meterline.llm.segment_sampling import decoded, encode_samples
 
@@ -110,6 +110,29 @@ def test_crowds_of_half_alike_texts_keep_every_link(spark):
     assert [r.component_id for r in got] == leader and 20 < len(set(leader)) < 300
 
 
+def test_edited_copies_are_not_compared_pair_by_pair(spark):
+    """Copies that share no edits, too different from each other, and some that are copies of these. The text they come from is not there."""
+    pick = random.Random(8)
+    base = [f"w{pick.randrange(10**6)}" for _ in range(200)]
+
+    def edited(text, n):
+        copy = text.split()
+        for at in pick.sample(range(200), n):
+            copy[at] = f"v{pick.randrange(10**6)}"
+        return " ".join(copy)
+
+    texts = [edited(" ".join(base), 7) for _ in range(300)]
+    texts += [edited(text, 1) for text in texts[:20]]
+    sets = [shingle_set(text, 5) for text in texts]
+    alike = lambda a, b: 100 * len(set(a) & set(b)) >= 80 * len(set(a) | set(b))
+    expected = {(i, j) for i, a in enumerate(sets) for j in range(i + 1, len(sets)) if alike(a, sets[j])}
+    members = spark.createDataFrame([(0, i, i) for i in range(len(sets))], "pivot long, id long, leader long")
+    rows = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "id long, set_id binary")
+    certain, pairs = ({(min(r), max(r)) for r in found.collect()} for found in links_by_edits(members, rows, 80))
+    assert len(expected) >= 20 and certain <= expected <= certain | pairs
+    assert len(pairs) < 5 * len(texts)  # of 51,040
+
+
 def test_contained_items_match_sets(spark):
     pick = random.Random(4)
     text = lambda n: " ".join(f"v{pick.randrange(5000)}" for _ in range(n))
