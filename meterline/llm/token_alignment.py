@@ -6,6 +6,9 @@ compared. The ranges of both are sorted by start; where a start reaches the
 largest end so far, both tokenizers have a boundary, and a new group begins.
 Within a group, every A token is linked with every B token it overlaps.
 
+Texts are encoded word by word where no token can reach across a space between
+two words. Most words of a text are frequent ones, whose ids each task remembers.
+
 Links are also counted over the whole corpus for each pair of ids: what a token
 of one vocabulary corresponds to in the other. At most COMMON pairs can hold
 more than one link in COMMON each; these are sent to every task. All rarer pairs
@@ -20,9 +23,11 @@ Texts are encoded whole, and special tokens' names in a text are plain text.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +36,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from meterline.llm.shared import stored
 
@@ -38,6 +44,11 @@ from meterline.llm.shared import stored
 TOGETHER = 1 << 19
 #: Most pairs of ids that are sent to every task.
 COMMON = 250_000
+#: Characters of words whose ids a task remembers before it forgets those not seen since the last time.
+REMEMBERED = 2_500_000
+
+#: A space where one word ends and the next begins.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 ALIGNED = "struct<n_a:long,n_b:long,n_groups:long,groups:string,pairs:array<struct<a:int,b:int,links:int>>>"
 
@@ -73,16 +84,43 @@ class Vocabularies:
         self.sizes = np.array([len(w) for w in self.a_bytes + self.b_bytes], np.int64)
         ids = [*range(len(self.a_bytes)), *range(len(self.b_bytes))]
         self.printed = np.array([[f"{i}{mark}" for i in ids] for mark in MARKS], object)
-
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of A and B for each text; none where either side does not restore it."""
-        spaced = [f" {t}" if t else "" for t in texts]
-        a_ids = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b_ids = self.b.encode([t or "" for t in texts], num_threads=1)
-        for i, text in enumerate(spaced):
-            whole = text.encode()
-            if not text or b"".join(map(self.a_bytes.__getitem__, a_ids[i])) != whole or b"".join(map(self.b_bytes.__getitem__, b_ids[i])) != whole:
-                a_ids[i], b_ids[i] = [], []
+        level, added = self.a.pre_tokenizer, self.a.get_added_tokens_decoder()
+        self.by_word = (isinstance(level, ByteLevel) and level.use_regex and self.a.normalizer is None and len(special) == len(added)
+                        and not any("▁" in name.lstrip("▁") for name in names))
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.older = self.known
+        self.held = 0
+
+    def learn(self, words: list[str]) -> None:
+        """Add ``words`` to those known: the ids of A and B as 32-bit integers, None where either side does not restore the word."""
+        spaced = [f" {word}" for word in words]
+        wholes = list(map(str.encode, spaced))
+        sides = []
+        for ids, written in (
+            ([e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)], self.a_bytes),
+            (self.b.encode(words, num_threads=1), self.b_bytes),
+        ):
+            packed = array("i", chain.from_iterable(ids)).tobytes()
+            ends = [0, *accumulate(map(len, ids))]
+            same = [b"".join([written[i] for i in word]) == whole for word, whole in zip(ids, wholes)]
+            sides.append([packed[4 * i:4 * j] if kept else None for i, j, kept in zip(ends, ends[1:], same)])
+        self.known.update((word, None if a is None or b is None else (a, b)) for word, a, b in zip(words, *sides))
+
+    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
+        """Ids of A and B for each text, as 32-bit integers; none where either side does not restore it."""
+        if self.held > REMEMBERED:
+            self.known, self.older, self.held = {}, self.known, 0
+        cut = [(BETWEEN_WORDS.split(t) if self.by_word else [t]) if t else [] for t in texts]
+        new = [word for word in dict.fromkeys(chain.from_iterable(cut)) if word not in self.known]
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        self.learn([word for word in new if word not in self.known])
+        self.held += sum(map(len, new))
+        a_ids, b_ids = [], []
+        for words in cut:
+            found = list(map(self.known.__getitem__, words))
+            a, b = zip(*found) if found and None not in found else ((), ())
+            a_ids.append(b"".join(a))
+            b_ids.append(b"".join(b))
         return a_ids, b_ids
 
 
@@ -116,9 +154,9 @@ def align_batch(texts: list[str | None], both: Vocabularies) -> pa.StructArray:
     """What ALIGNED names, for each text."""
     a_ids, b_ids = both.encode(texts)
     size_a, size_b = len(both.a_bytes), len(both.b_bytes)
-    n_a, n_b = np.array([len(x) for x in a_ids], np.int64), np.array([len(x) for x in b_ids], np.int64)
+    n_a, n_b = np.array([len(x) // 4 for x in a_ids], np.int64), np.array([len(x) // 4 for x in b_ids], np.int64)
     # All texts together are one text, as each ends where tokens of both sides end.
-    ids = np.fromiter(chain(*a_ids, *b_ids), np.int64, n_a.sum() + n_b.sum())
+    ids = np.frombuffer(b"".join(chain(a_ids, b_ids)), np.int32).astype(np.int64)
     side = np.arange(len(ids)) >= n_a.sum()
     ids[side] += size_a
     text = np.repeat(np.tile(np.arange(len(texts)), 2), np.concatenate((n_a, n_b)))

@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from meterline.llm.exact_copies import label_copies, remove_copies
-from meterline.llm.token_alignment import align, byte_alphabet, rate_links
+from meterline.llm.token_alignment import Vocabularies, align, byte_alphabet, rate_links
 
 SCHEMA = "doc_id long, text string, digest string, first long"
 TEXTS = ["a b", "ab", " a\tb\n", None, "", "  ", "ab c", "x" * 40_000, "é è", "éè", *["often the same"] * 30, "of ten the same "]
@@ -91,3 +91,23 @@ def test_links_match_every_overlap(spark, tokenizers, monkeypatch, common):
         assert (r.n_links, r.n_best, r.count_sum) == (len(pairs), sum(total[p] == most[p[1]] for p in pairs), sum(total[p] for p in pairs))
     assert rate_links(align(frame(spark, [])).select("doc_id", "aligned.*")).count() == 0
     assert rate_links(align(frame(spark, [None, "same", "same"], [None, 2, 2])).select("doc_id", "aligned.*")).count() == 3
+
+
+def test_words_are_encoded_once_and_like_whole_texts(tokenizers, monkeypatch):
+    monkeypatch.setattr("meterline.llm.token_alignment.REMEMBERED", 40)  # words are forgotten on the way
+    files = [open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb").read() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    both, (a, b) = Vocabularies(*files), tokenizers
+    texts = ["it's the  end", "the end \n of", " the", "the ", "a\u00a0 b", "the \u0308x", "\ufb01 x", "x   y\t z", "the end of it's", "日本 語 12 345"]
+    for text in texts:
+        (a_ids,), (b_ids,) = both.encode([text])
+        whole = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text)
+        restored = b.decode(whole[1]) == text
+        assert (list(memoryview(a_ids).cast("i")), list(memoryview(b_ids).cast("i"))) == (whole if restored else ([], [])), text
+
+    seen = []
+    monkeypatch.setattr("meterline.llm.token_alignment.REMEMBERED", 10_000)
+    learn = both.learn
+    monkeypatch.setattr(both, "learn", lambda words: (seen.extend(words), learn(words)))
+    for _ in range(2):
+        both.encode(["often one word and often another"] * 3)
+    assert sorted(seen) == ["and", "another", "often", "one", "word"]
